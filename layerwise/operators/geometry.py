@@ -372,25 +372,36 @@ def build_point_index(zones: DataFrame, key: str, coords: str = "coords", kind:
     index size depends on the zones' shapes only, not on the points; it is
     counted before it is broadcast."""
     band, cell = _grid_sizes(zones, coords)
-    zb = zones.select(F.col(key).alias("zk"), bbox(coords).alias("zb"), F.col(coords).alias("coords"), F.col(kind).alias("gkind"))
-    edges = shape_edges(zb, ["zk", "zb"])
+    zb = zones.where(F.col(coords).isNotNull()).select(
+        F.col(key).alias("zk"),
+        F.xxhash64(F.col(key), F.col(coords)).alias("vk"),
+        bbox(coords).alias("zb"),
+        F.col(coords).alias("coords"),
+        F.col(kind).alias("gkind"),
+    ).dropDuplicates(["vk"])
+    edges = shape_edges(zb, ["zk", "vk", "zb"])
     e = edges.select(
-        "zk", "x1", "y1", "x2", "y2",
+        "zk", "vk", "x1", "y1", "x2", "y2",
         F.sequence(
             F.floor(F.least("y1", "y2") / band), F.floor(F.greatest("y1", "y2") / band)
         ).alias("bands"),
         F.sequence(F.floor(F.col("zb.xmin") / cell), F.floor(F.greatest("x1", "x2") / cell)).alias("cells"),
     )
-    e = e.select("zk", "x1", "y1", "x2", "y2", F.explode("bands").alias("band"), "cells")
-    e = e.select("zk", "x1", "y1", "x2", "y2", "band", F.explode("cells").alias("cell"))
+    e = e.select("zk", "vk", "x1", "y1", "x2", "y2", F.explode("bands").alias("band"), "cells")
+    e = e.select("zk", "vk", "x1", "y1", "x2", "y2", "band", F.explode("cells").alias("cell"))
     table = e.groupBy("band", "cell").agg(
-        F.collect_list(F.struct("zk", "x1", "y1", "x2", "y2")).alias("edges")
+        F.collect_list(F.struct("zk", "vk", "x1", "y1", "x2", "y2")).alias("edges")
     )
     n = e.count()
     return PointIndex(table=table, band=band, cell=cell, broadcastable=n <= BROADCAST_EDGE_LIMIT)
 
 
 def _zones_hit(px: str, py: str, boundary: str) -> Column:
+    """Zones of the edge list ``__edges`` that contain point (px, py).
+
+    Parity is counted per shape variant (``vk``) so that two rows sharing a
+    zone key with different shapes are tested separately; the result lists
+    distinct zone keys."""
     crosses = (
         f"((e.y1 > {py}) != (e.y2 > {py})) AND "
         f"({px} < e.x1 + ({py} - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1))"
@@ -400,15 +411,16 @@ def _zones_hit(px: str, py: str, boundary: str) -> Column:
         f"({px} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)) AND "
         f"abs((e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1)) <= {ON_EDGE_EPS}D"
     )
-    inside = f"(size(filter(__edges, e -> e.zk = z AND {crosses})) % 2 = 1)"
-    touching = f"exists(__edges, e -> e.zk = z AND {on_edge})"
+    inside = f"(size(filter(__edges, e -> e.vk = v.vk AND {crosses})) % 2 = 1)"
+    touching = f"exists(__edges, e -> e.vk = v.vk AND {on_edge})"
     if boundary == "exclude":
         keep = f"{inside} AND NOT {touching}"
     elif boundary == "include":
         keep = f"{inside} OR {touching}"
     else:
         raise ValueError("boundary must be 'exclude' or 'include'")
-    return F.expr(f"filter(array_distinct(transform(__edges, e -> e.zk)), z -> {keep})")
+    variants = "array_distinct(transform(__edges, e -> named_struct('vk', e.vk, 'zk', e.zk)))"
+    return F.expr(f"array_distinct(transform(filter({variants}, v -> {keep}), v -> v.zk))")
 
 
 def locate_points(
