@@ -349,15 +349,14 @@ class PointIndex:
 
 
 def _grid_sizes(zones: DataFrame, coords: str) -> tuple[float, float]:
-    stats = zones.select(bbox(coords).alias("b")).agg(
+    b = zones.select(bbox(coords).alias("b"))
+    stats = b.agg(
         F.avg(F.col("b.xmax") - F.col("b.xmin")).alias("w"),
         F.avg(F.col("b.ymax") - F.col("b.ymin")).alias("h"),
     ).first()
     w = stats["w"] or 0.0
     h = stats["h"] or 0.0
-    cell = max(w / 4.0, 1e-4)
-    band = max(h / 32.0, 1e-5)
-    return band, cell
+    return max(h / 32.0, 1e-5), max(w / 4.0, 1e-4)
 
 
 BROADCAST_EDGE_LIMIT = 5_000_000
@@ -369,16 +368,22 @@ def build_point_index(zones: DataFrame, key: str, coords: str = "coords", kind:
     Every edge is listed under each (band, cell) where a point may see it:
     bands its y range covers, and x cells from the zone's left bound to the
     edge's right end (a ray towards +x from such a point can cross it). The
-    index size depends on the zones' shapes only, not on the points; it is
-    counted before it is broadcast."""
-    band, cell = _grid_sizes(zones, coords)
-    zb = zones.where(F.col(coords).isNotNull()).select(
-        F.col(key).alias("zk"),
-        F.xxhash64(F.col(key), F.col(coords)).alias("vk"),
-        bbox(coords).alias("zb"),
-        F.col(coords).alias("coords"),
-        F.col(kind).alias("gkind"),
-    ).dropDuplicates(["vk"])
+    index size depends on the zones' shapes only, not on the points. Zones
+    are reference data (wards, provinces, a country): the index is cached
+    and its entry count checked before it is broadcast."""
+    zb = (
+        zones.where(F.col(coords).isNotNull())
+        .select(
+            F.col(key).alias("zk"),
+            F.xxhash64(F.col(key), F.col(coords)).alias("vk"),
+            bbox(coords).alias("zb"),
+            F.col(coords).alias("coords"),
+            F.col(kind).alias("gkind"),
+        )
+        .dropDuplicates(["vk"])
+        .persist()
+    )
+    band, cell = _grid_sizes(zb, "coords")
     edges = shape_edges(zb, ["zk", "vk", "zb"])
     e = edges.select(
         "zk", "vk", "x1", "y1", "x2", "y2",
@@ -389,11 +394,13 @@ def build_point_index(zones: DataFrame, key: str, coords: str = "coords", kind:
     )
     e = e.select("zk", "vk", "x1", "y1", "x2", "y2", F.explode("bands").alias("band"), "cells")
     e = e.select("zk", "vk", "x1", "y1", "x2", "y2", "band", F.explode("cells").alias("cell"))
-    table = e.groupBy("band", "cell").agg(
-        F.collect_list(F.struct("zk", "vk", "x1", "y1", "x2", "y2")).alias("edges")
+    table = (
+        e.groupBy("band", "cell")
+        .agg(F.collect_list(F.struct("zk", "vk", "x1", "y1", "x2", "y2")).alias("edges"), F.count(F.lit(1)).alias("n"))
+        .persist()
     )
-    n = e.count()
-    return PointIndex(table=table, band=band, cell=cell, broadcastable=n <= BROADCAST_EDGE_LIMIT)
+    n = table.agg(F.sum("n")).first()[0] or 0
+    return PointIndex(table=table.drop("n"), band=band, cell=cell, broadcastable=n <= BROADCAST_EDGE_LIMIT)
 
 
 def _zones_hit(px: str, py: str, boundary: str) -> Column:

@@ -153,13 +153,13 @@ def check_equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (
             .where(F.col("difference") != 0)
         )
     ga = a.groupBy(*group_by).agg(F.count(F.lit(1)).alias("count_a"))
-    gb = b.groupBy(*group_by).agg(F.count(F.lit(1)).alias("count_b"))
+    gb = b.groupBy(*[F.col(g).alias(f"__b_{g}") for g in group_by]).agg(F.count(F.lit(1)).alias("count_b"))
     cond = None
     for g in group_by:
-        c = ga[g].eqNullSafe(gb[g])
+        c = F.col(g).eqNullSafe(F.col(f"__b_{g}"))
         cond = c if cond is None else cond & c
     j = ga.join(gb, cond, "full_outer")
-    keys = [F.coalesce(ga[g], gb[g]).alias(g) for g in group_by]
+    keys = [F.coalesce(F.col(g), F.col(f"__b_{g}")).alias(g) for g in group_by]
     out = j.select(
         *keys,
         F.coalesce(F.col("count_a"), F.lit(0)).cast("bigint").alias("count_a"),

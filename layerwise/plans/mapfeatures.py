@@ -278,39 +278,63 @@ def ward_land_area_by_class(fact_land: DataFrame, classes: DataFrame) -> DataFra
 # ---------------------------------------------------------------- jobs over a source folder
 
 
+def _memo(fn):
+    name = "_memo_" + fn.__name__
+
+    def wrapper(self):
+        if not hasattr(self, name):
+            setattr(self, name, fn(self))
+        return getattr(self, name)
+
+    wrapper.__name__ = fn.__name__
+    wrapper.__doc__ = fn.__doc__
+    return wrapper
+
+
 class MapLayers:
-    """Staged and conformed map layers of one source folder, built lazily."""
+    """Staged and conformed map layers of one source folder, built lazily;
+    each layer is planned once per job and shared by the layers above it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
+    @_memo
     def staged_places(self):
         return places_ingest(read_source(self.spark, self.root, "map_places"), read_source(self.spark, self.root, "map_divisions"))
 
+    @_memo
     def staged_land(self):
         return land_ingest(read_source(self.spark, self.root, "map_land"), read_source(self.spark, self.root, "map_divisions"))
 
+    @_memo
     def staged_divisions(self):
         return divisions_ingest(read_source(self.spark, self.root, "map_divisions"))
 
+    @_memo
     def dim_ward(self):
-        return W.dim_ward(W.staged_new_wards(self.spark, self.root))
+        return W.dim_ward(W.staged_new_wards(self.spark, self.root)).persist()
 
+    @_memo
     def dates(self):
         return dim_date(self.spark)
 
+    @_memo
     def categories(self):
         return dim_place_category(self.staged_places())
 
+    @_memo
     def classes(self):
         return dim_land_class(self.staged_land())
 
+    @_memo
     def fact_place(self):
         return fact_place(self.staged_places(), self.dim_ward(), self.categories(), self.dates())
 
+    @_memo
     def fact_land(self):
         return fact_land_feature(self.staged_land(), self.dim_ward(), self.classes(), self.dates())
 
+    @_memo
     def division_area(self):
         return dim_division_area(self.staged_divisions(), self.dim_ward())
 

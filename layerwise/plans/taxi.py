@@ -224,19 +224,34 @@ def raw_trips(landed: DataFrame) -> DataFrame:
     )
 
 
-def load_raw_trips(spark: SparkSession, landing_path: str, raw_table_dir: str) -> DataFrame:
+RAW_SCHEMA = T.StructType.fromDDL(
+    "vendor_id BIGINT, taxi_type STRING, pickup_datetime TIMESTAMP_NTZ, dropoff_datetime TIMESTAMP_NTZ, "
+    "passenger_count DOUBLE, trip_distance DOUBLE, rate_code_id DOUBLE, store_and_fwd_flag STRING, "
+    "pu_location_id BIGINT, do_location_id BIGINT, payment_type BIGINT, fare_amount DOUBLE, extra DOUBLE, "
+    "mta_tax DOUBLE, tip_amount DOUBLE, tolls_amount DOUBLE, improvement_surcharge DOUBLE, total_amount DOUBLE, "
+    "congestion_surcharge DOUBLE, airport_fee DOUBLE, _filename STRING, year INT, month INT, day INT"
+)
+
+
+def read_raw_trips(spark: SparkSession, raw_path: str) -> DataFrame | None:
+    if not storage.table_exists(spark, raw_path):
+        return None
+    return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)
+
+
+def load_raw_trips(spark: SparkSession, landing_path: str, raw_path: str) -> DataFrame:
     """One incremental run of the raw trip table.
 
     Reads only landing partitions at or after the target's largest
-    (year, month, day) (everything for an empty target), deletes target rows
-    whose (vendor_id, pickup_datetime, _filename) is in the batch and inserts
-    the batch; the result becomes the table's next version."""
-    target = storage.read_table(spark, raw_table_dir)
+    (year, month, day) (everything for an empty target), then deletes
+    target rows whose (vendor_id, pickup_datetime, _filename) is in the
+    batch and inserts the batch, rewriting only the touched partitions."""
+    target = read_raw_trips(spark, raw_path)
     wm = inc.partition_watermark(target)
-    batch = raw_trips(inc.scan_since_partition(read_landed_trips(spark, landing_path, with_filename=True), wm))
-    merged = inc.upsert_delete_insert(target, batch, RAW_KEYS).select(*RAW_COLUMNS)
-    storage.write_table(merged, raw_table_dir, partition_by=["year", "month", "day"])
-    return storage.read_table(spark, raw_table_dir)
+    landed = inc.scan_since_partition(read_landed_trips(spark, landing_path, with_filename=True), wm)
+    batch = raw_trips(landed).select(*RAW_COLUMNS)
+    storage.upsert_partitions(batch, raw_path, RAW_KEYS, ["year", "month", "day"])
+    return read_raw_trips(spark, raw_path)
 
 
 # ---------------------------------------------------------------- staged

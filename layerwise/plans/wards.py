@@ -187,7 +187,9 @@ def raw_wards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_new_wards(spark: SparkSession, root: str) -> DataFrame:
-    return stage_new_wards(raw_wards(spark, root))
+    """Staged new-scheme wards of a source folder. Boundary files are small
+    reference data reused by many jobs, so the result is cached."""
+    return stage_new_wards(raw_wards(spark, root)).persist()
 
 
 def new_ward_stage_job(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,11 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a (partitioned) Parquet table folder holds any data entry."""
+    return any(not n.startswith(("_", ".")) for n in list_dir(spark, path))
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Full paths of all files below ``path``, recursively, sorted."""
     fs, hpath = _fs(spark, path)
@@ -116,3 +121,30 @@ def write_table(df: DataFrame, table_dir: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def upsert_partitions(batch: DataFrame, table_path: str, keys: list[str], partition_by: list[str]) -> None:
+    """Delete+insert of a batch into a partitioned Parquet table, rewriting
+    only the partitions the batch touches.
+
+    The key must determine the partition (for example it includes the
+    source file, which lies in one partition). The merged rows of the
+    touched partitions are checkpointed to the shared checkpoint folder
+    before those partitions are overwritten in place, so the write never
+    reads the files it replaces. Replaying a batch changes nothing."""
+    from layerwise.operators.incremental import upsert_delete_insert
+
+    spark = batch.sparkSession
+    if table_exists(spark, table_path):
+        touched = batch.select(*partition_by).distinct()
+        existing = spark.read.schema(batch.schema).parquet(table_path).join(touched, partition_by, "left_semi")
+        merged = upsert_delete_insert(existing, batch, keys).select(*batch.columns)
+    else:
+        merged = batch
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(table_path)
+    )
