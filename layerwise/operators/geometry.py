@@ -223,7 +223,13 @@ def polygon_area_km2(coords: str = "coords") -> Column:
     """Area on the WGS84 ellipsoid in km² (holes subtracted), by the
     shoelace sum in the cylindrical equal-area projection."""
     x, y = _projected_xy()
-    return F.expr(f"({_polygon_sums_sql(coords, x, y)}).a / 2D")
+    projected = (
+        f"transform({coords}, rings -> transform(rings, r -> transform(r, p -> "
+        f"array({x.replace('@P', 'p')}, {y.replace('@P', 'p')}))))"
+    )
+    return F.expr(
+        f"element_at(transform(array({projected}), pc -> ({_polygon_sums_sql('pc', '@P[0]', '@P[1]')}).a / 2D), 1)"
+    )
 
 
 def planar_area(coords: str = "coords") -> Column:
@@ -468,6 +474,24 @@ def _zk_type(index: PointIndex) -> str:
 # ------------------------------------------------------------------ overlaps
 
 
+def _edges_array_sql(coords: str = "coords", kind: str = "gkind") -> str:
+    """All edges of one shape as array<struct<o, x1, y1, x2, y2>>, rings
+    closed for polygons and ``o`` the ring's orientation factor."""
+    area = (
+        "aggregate(IF(size(r) < 2, array(), sequence(1, size(r) - 1)), 0D, (a, i) -> a + "
+        "((r[i-1][0] - r[0][0]) * (r[i][1] - r[0][1]) - (r[i][0] - r[0][0]) * (r[i-1][1] - r[0][1])))"
+    )
+    segs = (
+        "transform(IF(size(r) < 2, array(), sequence(1, size(r) - 1)), i -> "
+        "named_struct('o', o, 'x1', r[i-1][0], 'y1', r[i-1][1], 'x2', r[i][0], 'y2', r[i][1]))"
+    )
+    per_ring = (
+        f"element_at(transform(array(IF({kind} = 'polygon', {_close_ring_sql('r0')}, r0)), r -> "
+        f"element_at(transform(array(IF({kind} = 'polygon', IF(ri = 0, 1D, -1D) * signum({area}), 0D)), o -> {segs}), 1)), 1)"
+    )
+    return f"flatten(flatten(transform({coords}, rings -> transform(rings, (r0, ri) -> {per_ring}))))"
+
+
 def overlap_pairs(
     features: DataFrame,
     zones: DataFrame,
@@ -482,78 +506,142 @@ def overlap_pairs(
     Returns columns (fkey, zkey, overlap_km2). Zones must be polygons;
     features may be polygons, lines or points (area 0 for the latter).
 
-    Plan: (1) candidate pairs by bounding boxes on a grid-cell equi-join,
-    each pair kept only in the cell holding the lower-left corner of the
-    boxes' intersection; (2) zone edges keyed by x slab and feature edges
-    gathered per feature (bounded by that feature's vertex count) meet on
-    (zone, slab); each edge pair with overlapping x ranges adds its area
-    term once, in the slab holding the left end of its shared range, and
-    an intersection test; (3) containment without edge contact is caught by
-    testing one vertex of each feature against the zone."""
-    f = features.select(
-        F.col(fkey).alias("fk"), F.col(kind).alias("gkind"), F.col(coords).alias("coords"), bbox(coords).alias("fb")
-    ).where(F.col("coords").isNotNull())
-    z = zones.select(F.col(zkey).alias("zk"), F.col(coords).alias("coords"), F.col(kind).alias("gkind"), bbox(coords).alias("zb")).where(
-        F.col("coords").isNotNull()
-    )
-    band, cell = _grid_sizes(zones.withColumnRenamed(coords, "coords"), "coords")
+    Plan, with zones as the small, broadcast side and no shuffle of the
+    features before the final aggregation:
+    (1) candidate pairs by bounding boxes on a grid-cell equi-join, each
+        pair kept only in the cell holding the lower-left corner of the
+        boxes' intersection;
+    (2) the feature's edges (an array bounded by its vertex count) are
+        exploded per pair and per x slab and meet the zone's edges of the
+        same slab; each edge pair with overlapping x ranges adds its area
+        term, and an intersection test, once: in the slab holding the left
+        end of the shared range;
+    (3) containment without edge contact is caught by testing one vertex
+        of each feature against the zones;
+    (4) one aggregation per pair (partial before the shuffle)."""
+    f = (
+        features.select(F.col(fkey).alias("fk"), F.col(kind).alias("gkind"), F.col(coords).alias("coords"))
+        .where(F.col("coords").isNotNull())
+        .withColumn("fb", bbox("coords"))
+        .persist()
+    )
+    z = (
+        zones.select(F.col(zkey).alias("zk"), F.col(coords).alias("coords"), F.col(kind).alias("gkind"))
+        .where(F.col("coords").isNotNull())
+        .withColumn("zb", bbox("coords"))
+        .persist()
+    )
+    _, cell = _grid_sizes(z, "coords")
     g = max(cell * 2, 1e-4)
+    ze = shape_edges(z, ["zk"])
+    stats = ze.agg(F.avg(F.abs(F.col("x2") - F.col("x1"))).alias("dx"), F.count(F.lit(1)).alias("n")).first()
+    s = max(min(stats["dx"] or g, g), 1e-5)
 
-    fc = f.select("fk", "fb", F.explode(F.expr(_cells_sql("fb", g))).alias("c"))
     zc = z.select("zk", "zb", F.explode(F.expr(_cells_sql("zb", g))).alias("c"))
-    zc_n = zc.count()
-    zc_side = F.broadcast(zc) if zc_n <= BROADCAST_EDGE_LIMIT else zc
-    cand = fc.join(zc_side, (fc["c.cx"] == zc_side["c.cx"]) & (fc["c.cy"] == zc_side["c.cy"]))
-    fb, zb = cand["fb"], cand["zb"]
+    zc = zc.select("zk", "zb", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")).persist()
+    if zc.count() <= BROADCAST_EDGE_LIMIT:
+        zc = F.broadcast(zc)
+    fc = f.withColumn("fedges", F.expr(_edges_array_sql())).select(
+        "fk", "fb", "fedges", F.explode(F.expr(_cells_sql("fb", g))).alias("c")
+    )
+    cand = fc.join(zc, (fc["c.cx"] == zc["cx"]) & (fc["c.cy"] == zc["cy"]))
+    fb, zb = F.col("fb"), F.col("zb")
     overlap_box = (fb["xmin"] <= zb["xmax"]) & (zb["xmin"] <= fb["xmax"]) & (fb["ymin"] <= zb["ymax"]) & (zb["ymin"] <= fb["ymax"])
-    lx = F.greatest(fb["xmin"], zb["xmin"])
-    ly = F.greatest(fb["ymin"], zb["ymin"])
-    owner = (F.floor(lx / g) == fc["c.cx"]) & (F.floor(ly / g) == fc["c.cy"])
-    pairs = cand.where(overlap_box & owner).select("fk", "zk", fb.alias("fb"), zb.alias("zb"))
-
-    # Feature edges as one array per feature, with projected coordinates.
-    fe = shape_edges(f, ["fk"])
-    fX1, fY1 = _projected_cols("x1", "y1")
-    fX2, fY2 = _projected_cols("x2", "y2")
-    fe = fe.select("fk", "o", "x1", "y1", "x2", "y2", fX1.alias("u1"), fY1.alias("v1"), fX2.alias("u2"), fY2.alias("v2"))
-    farr = fe.groupBy("fk").agg(F.collect_list(F.struct("o", "x1", "y1", "x2", "y2", "u1", "v1", "u2", "v2")).alias("fedges"))
-
-    # Zone edges by x slab (planar degrees).
-    s = g
-    ze = shape_edges(z, ["zk"])
-    zX1, zY1 = _projected_cols("x1", "y1")
-    zX2, zY2 = _projected_cols("x2", "y2")
-    ze = ze.select(
-        "zk", "o", "x1", "y1", "x2", "y2", zX1.alias("u1"), zY1.alias("v1"), zX2.alias("u2"), zY2.alias("v2"),
-        F.explode(F.sequence(F.floor(F.least("x1", "x2") / s), F.floor(F.greatest("x1", "x2") / s))).alias("slab"),
+    owner = (F.floor(F.greatest(fb["xmin"], zb["xmin"]) / g) == F.col("c.cx")) & (
+        F.floor(F.greatest(fb["ymin"], zb["ymin"]) / g) == F.col("c.cy")
     )
-
-    # Pair rows: one per (pair, slab of the feature's x range).
-    pslab = pairs.select(
-        "fk", "zk", "fb", "zb",
-        F.explode(F.sequence(F.floor(F.col("fb.xmin") / s), F.floor(F.col("fb.xmax") / s))).alias("slab"),
+    pairs = cand.where(overlap_box & owner).select("fk", "zk", "fedges")
+
+    # (2) edge pairs on (zone, slab). explode_outer keeps Catalyst from
+    # inferring a filter that would evaluate the edge arrays twice.
+    fe = pairs.select("fk", "zk", F.explode_outer("fedges").alias("e")).where(F.col("e").isNotNull()).select("fk", "zk", "e.*")
+    fe = fe.withColumn("slab", F.explode(F.sequence(F.floor(F.least("x1", "x2") / s), F.floor(F.greatest("x1", "x2") / s))))
+    zslab = ze.select(
+        "zk", F.col("o").alias("zo"), F.col("x1").alias("zx1"), F.col("y1").alias("zy1"),
+        F.col("x2").alias("zx2"), F.col("y2").alias("zy2"),
+        F.explode(F.sequence(F.floor(F.least("x1", "x2") / s), F.floor(F.greatest("x1", "x2") / s))).alias("slab"),
     )
-    pj = pslab.join(farr, "fk").join(ze.withColumnRenamed("o", "zo"), ["zk", "slab"])
-    term = F.expr(_pair_terms_sql(s))
-    per_edge = pj.select("fk", "zk", term.alias("t"))
-    agg = per_edge.groupBy("fk", "zk").agg(
-        F.sum("t.area").alias("area2"), F.max("t.hit").alias("edge_hit")
+    if (stats["n"] or 0) * 4 <= BROADCAST_EDGE_LIMIT:
+        zslab = F.broadcast(zslab)
+    ep = fe.join(zslab, ["zk", "slab"])
+    lo = F.greatest(F.least("x1", "x2"), F.least("zx1", "zx2"))
+    hi = F.least(F.greatest("x1", "x2"), F.greatest("zx1", "zx2"))
+    ep = ep.where((lo <= hi) & (F.floor(lo / s) == F.col("slab")))
+    terms = ep.select("fk", "zk", _area_term(lo, hi).alias("t"), _segments_intersect().alias("hit"))
+    edge_rows = terms.select("fk", "zk", "t", "hit", F.lit(False).alias("vin"))
+
+    # (3) points, and lines without edge contact, meet a zone through one
+    # of their vertices; a polygon inside a zone (or around it) without edge
+    # contact shows up as a positive shared area instead.
+    first = f.where(F.col("gkind") != "polygon").select(
+        "fk", F.col("coords")[0][0][0][0].alias("vx"), F.col("coords")[0][0][0][1].alias("vy")
     )
+    zidx = build_point_index(z.select("zk", "coords", "gkind"), "zk")
+    vin = locate_points(first, zidx, "vx", "vy", boundary="include", zone_col="zk")
+    vin_rows = vin.select("fk", "zk", F.lit(0.0).alias("t"), F.lit(False).alias("hit"), F.lit(True).alias("vin"))
 
-    # Containment without edge contact: a vertex of the feature in the zone.
-    first_pts = f.select("fk", F.col("coords")[0][0][0][0].alias("vx"), F.col("coords")[0][0][0][1].alias("vy"))
-    zidx = build_point_index(zones.select(F.col(zkey).alias("zk"), F.col(coords).alias("coords"), F.col(kind).alias("gkind")), "zk")
-    inside = locate_points(first_pts, zidx, "vx", "vy", boundary="include", zone_col="zk").select(
-        "fk", "zk", F.lit(True).alias("vertex_in")
+    agg = edge_rows.unionByName(vin_rows).groupBy("fk", "zk").agg(
+        F.sum("t").alias("area2"), F.max("hit").alias("hit"), F.max("vin").alias("vin")
     )
-    res = pairs.select("fk", "zk").join(agg, ["fk", "zk"], "left").join(inside, ["fk", "zk"], "left")
-    raw_area = F.coalesce(-F.col("area2") / 2.0, F.lit(0.0))
+    raw_area = -F.col("area2") / 2.0
     area = F.when(raw_area > 0, raw_area).otherwise(F.lit(0.0))
-    res = res.select("fk", "zk", area.alias("overlap_km2"), F.coalesce("edge_hit", F.lit(False)).alias("edge_hit"),
-                     F.coalesce("vertex_in", F.lit(False)).alias("vertex_in"))
-    # A zone inside a polygon feature without edge contact has a positive overlap.
-    hit = F.col("edge_hit") | F.col("vertex_in") | (F.col("overlap_km2") > 1e-12)
-    return res.where(hit).select(F.col("fk").alias(fkey), F.col("zk").alias(zkey), "overlap_km2")
+    res = agg.select("fk", "zk", area.alias("overlap_km2"), "hit", "vin")
+    keep = F.col("hit") | F.col("vin") | (F.col("overlap_km2") > 1e-12)
+    return res.where(keep).select(F.col("fk").alias(fkey), F.col("zk").alias(zkey), "overlap_km2")
+
+
+def _proj_x(x: Column) -> Column:
+    return F.lit(WGS84_A_KM) * F.radians(x)
+
+
+def _proj_y(y: Column) -> Column:
+    e2 = WGS84_E2
+    e = math.sqrt(e2)
+    s = F.sin(F.radians(y))
+    return F.lit(WGS84_A_KM / 2 * (1 - e2)) * (s / (F.lit(1.0) - F.lit(e2) * s * s) + F.atanh(F.lit(e) * s) / F.lit(e))
+
+
+def _area_term(lo: Column, hi: Column) -> Column:
+    """s_e s_f * integral of |y_e - y_f| over the shared x range [lo, hi],
+    in the equal-area projection (x maps linearly, so the range maps too)."""
+    fx1, fx2, zx1, zx2 = F.col("x1"), F.col("x2"), F.col("zx1"), F.col("zx2")
+    fu1, fu2, zu1, zu2 = _proj_x(fx1), _proj_x(fx2), _proj_x(zx1), _proj_x(zx2)
+    fv1, fv2, zv1, zv2 = _proj_y(F.col("y1")), _proj_y(F.col("y2")), _proj_y(F.col("zy1")), _proj_y(F.col("zy2"))
+    ua, ub = _proj_x(lo), _proj_x(hi)
+
+    def at(u1, v1, u2, v2, u):
+        return v1 + (v2 - v1) * (u - u1) / (u2 - u1)
+
+    d0 = at(fu1, fv1, fu2, fv2, ua) - at(zu1, zv1, zu2, zv2, ua)
+    d1 = at(fu1, fv1, fu2, fv2, ub) - at(zu1, zv1, zu2, zv2, ub)
+    w = ub - ua
+    same = F.signum(d0) * F.signum(d1) >= 0
+    integral = F.when(same, w * (F.abs(d0) + F.abs(d1)) / 2).otherwise(w * (d0 * d0 + d1 * d1) / (2 * (F.abs(d0) + F.abs(d1))))
+    sign = F.col("o") * F.col("zo") * F.signum(fx2 - fx1) * F.signum(zx2 - zx1)
+    live = (F.col("o") != 0) & (F.col("zo") != 0) & (fx1 != fx2) & (zx1 != zx2) & (hi > lo)
+    return F.when(live, sign * integral).otherwise(F.lit(0.0))
+
+
+def _segments_intersect() -> Column:
+    """Closed segments (x1, y1)-(x2, y2) and (zx1, zy1)-(zx2, zy2) meet."""
+    ax, ay, bx, by = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+    cx, cy, dx, dy = F.col("zx1"), F.col("zy1"), F.col("zx2"), F.col("zy2")
+
+    def orient(px, py, qx, qy, rx, ry):
+        return F.signum((qx - px) * (ry - py) - (qy - py) * (rx - px))
+
+    def on_seg(px, py, qx, qy, rx, ry):
+        return rx.between(F.least(px, qx), F.greatest(px, qx)) & ry.between(F.least(py, qy), F.greatest(py, qy))
+
+    o1, o2 = orient(ax, ay, bx, by, cx, cy), orient(ax, ay, bx, by, dx, dy)
+    o3, o4 = orient(cx, cy, dx, dy, ax, ay), orient(cx, cy, dx, dy, bx, by)
+    return (
+        ((o1 * o2 < 0) & (o3 * o4 < 0))
+        | ((o1 == 0) & on_seg(ax, ay, bx, by, cx, cy))
+        | ((o2 == 0) & on_seg(ax, ay, bx, by, dx, dy))
+        | ((o3 == 0) & on_seg(cx, cy, dx, dy, ax, ay))
+        | ((o4 == 0) & on_seg(cx, cy, dx, dy, bx, by))
+    )
 
 
 def _cells_sql(b: str, g: float) -> str:
@@ -563,44 +651,92 @@ def _cells_sql(b: str, g: float) -> str:
     )
 
 
-def _pair_terms_sql(s: float) -> str:
-    """Per zone edge (row) against the feature's edge array: the summed area
-    terms of edge pairs whose shared x range starts in this slab, and
-    whether any pair of closed segments intersects."""
-    # Shared x range in planar degrees decides slab ownership; the area term
-    # uses the projected coordinates (X is a linear function of x).
-    xa = "greatest(least(e.u1, e.u2), least(u1, u2))"
-    xb = "least(greatest(e.u1, e.u2), greatest(u1, u2))"
-    ye = lambda xv: f"(e.v1 + (e.v2 - e.v1) * (({xv}) - e.u1) / (e.u2 - e.u1))"
-    yz = lambda xv: f"(v1 + (v2 - v1) * (({xv}) - u1) / (u2 - u1))"
-    d0 = f"({ye(xa)} - {yz(xa)})"
-    d1 = f"({ye(xb)} - {yz(xb)})"
-    w = f"({xb} - {xa})"
-    integral = (
-        f"IF(signum({d0}) * signum({d1}) >= 0D, {w} * (abs({d0}) + abs({d1})) / 2D, "
-        f"{w} * ({d0} * {d0} + {d1} * {d1}) / (2D * (abs({d0}) + abs({d1}))))"
-    )
-    area_term = f"""
-      aggregate(fedges, 0D, (acc, e) ->
-        acc + IF(e.o = 0D OR zo = 0D
-                 OR greatest(least(e.x1, e.x2), least(x1, x2)) >= least(greatest(e.x1, e.x2), greatest(x1, x2))
-                 OR CAST(floor(greatest(least(e.x1, e.x2), least(x1, x2)) / {s}D) AS BIGINT) != slab,
-                 0D,
-                 e.o * zo * signum(e.u2 - e.u1) * signum(u2 - u1) * {integral}))"""
-    orient = lambda ax, ay, bx, by, cx, cy: f"signum(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
-    on_seg = lambda ax, ay, bx, by, cx, cy: (
-        f"({cx} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) AND {cy} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))"
-    )
-    o1 = orient("e.x1", "e.y1", "e.x2", "e.y2", "x1", "y1")
-    o2 = orient("e.x1", "e.y1", "e.x2", "e.y2", "x2", "y2")
-    o3 = orient("x1", "y1", "x2", "y2", "e.x1", "e.y1")
-    o4 = orient("x1", "y1", "x2", "y2", "e.x2", "e.y2")
-    inter = (
-        f"(({o1} * {o2} < 0D AND {o3} * {o4} < 0D)"
-        f" OR ({o1} = 0D AND {on_seg('e.x1', 'e.y1', 'e.x2', 'e.y2', 'x1', 'y1')})"
-        f" OR ({o2} = 0D AND {on_seg('e.x1', 'e.y1', 'e.x2', 'e.y2', 'x2', 'y2')})"
-        f" OR ({o3} = 0D AND {on_seg('x1', 'y1', 'x2', 'y2', 'e.x1', 'e.y1')})"
-        f" OR ({o4} = 0D AND {on_seg('x1', 'y1', 'x2', 'y2', 'e.x2', 'e.y2')}))"
-    )
-    hit = f"exists(fedges, e -> {inter})"
-    return f"named_struct('area', {area_term}, 'hit', {hit})"
+# ------------------------------------------------------------------ scanline location for gridded points
+
+SCANLINE_BROADCAST_LIMIT = 5_000_000
+
+
+def row_intervals(zones: DataFrame, rows: DataFrame, key: str, y: str = "y", coords: str = "coords", kind: str = "gkind") -> DataFrame:
+    """For every scan row (a latitude) and zone, the open x intervals inside
+    the zone: the crossings of the row with the zone's edges (half-open rule
+    in y), sorted and paired by even-odd parity. Holes and multiple parts
+    fall out of the parity. Columns: zk, vk, y, xa, xb.
+
+    ``rows`` holds distinct latitudes. For raster grids their number is the
+    grid's row count, which does not grow with the number of images."""
+    zb = zones.where(F.col(coords).isNotNull()).select(
+        F.col(key).alias("zk"), F.xxhash64(F.col(key), F.col(coords)).alias("vk"),
+        F.col(coords).alias("coords"), F.col(kind).alias("gkind"),
+    ).dropDuplicates(["vk"])
+    e = shape_edges(zb, ["zk", "vk"]).where(F.col("y1") != F.col("y2"))
+    e = e.select("zk", "vk", "x1", "y1", "x2", "y2", F.least("y1", "y2").alias("ylo"), F.greatest("y1", "y2").alias("yhi"))
+    band, _ = _grid_sizes(zb, "coords")
+    bucket = band * 4
+    eb = e.withColumn("b", F.explode(F.sequence(F.floor(F.col("ylo") / bucket), F.floor(F.col("yhi") / bucket))))
+    rb = rows.select(F.col(y).alias("y")).withColumn("b", F.floor(F.col("y") / bucket))
+    cross = rb.join(eb, "b").where((F.col("y") >= F.col("ylo")) & (F.col("y") < F.col("yhi")))
+    cross = cross.select(
+        "zk", "vk", "y",
+        (F.col("x1") + (F.col("y") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias("x"),
+    )
+    xs = cross.groupBy("zk", "vk", "y").agg(F.array_sort(F.collect_list("x")).alias("xs"))
+    pairs = xs.select(
+        "zk", "vk", "y", "xs",
+        F.explode(F.sequence(F.lit(0), F.floor(F.size("xs") / 2).cast("int") - 1)).alias("k"),
+    ).where(F.size("xs") >= 2)
+    return pairs.select("zk", "vk", "y", F.col("xs")[F.col("k") * 2].alias("xa"), F.col("xs")[F.col("k") * 2 + 1].alias("xb"))
+
+
+def row_boundary(zones: DataFrame, rows: DataFrame, key: str, y: str = "y", coords: str = "coords", kind: str = "gkind") -> DataFrame:
+    """Boundary pieces lying on scan rows: horizontal edges and vertices,
+    as closed x intervals (zk, vk, y, xa, xb)."""
+    zb = zones.where(F.col(coords).isNotNull()).select(
+        F.col(key).alias("zk"), F.xxhash64(F.col(key), F.col(coords)).alias("vk"),
+        F.col(coords).alias("coords"), F.col(kind).alias("gkind"),
+    ).dropDuplicates(["vk"])
+    e = shape_edges(zb, ["zk", "vk"])
+    flat = e.where(F.col("y1") == F.col("y2")).select(
+        "zk", "vk", F.col("y1").alias("y"), F.least("x1", "x2").alias("xa"), F.greatest("x1", "x2").alias("xb")
+    )
+    verts = e.select("zk", "vk", F.col("y1").alias("y"), F.col("x1").alias("xa"), F.col("x1").alias("xb"))
+    pieces = flat.unionByName(verts)
+    return pieces.join(rows.select(F.col(y).alias("y")), "y", "left_semi")
+
+
+def locate_grid_points(
+    points: DataFrame, zones: DataFrame, key: str, x: str, y: str, boundary: str = "exclude", zone_col: str = "zone_key"
+) -> DataFrame:
+    """``locate_points`` for points on a few distinct latitudes (raster
+    pixel centres, lattice cells): one row per point and containing zone.
+
+    Each zone's inside intervals are computed once per latitude, then points
+    meet them in a broadcast equi-join on latitude with an x-range condition,
+    all in generated code. ``boundary='exclude'`` keeps points strictly
+    inside (off every edge and vertex), 'include' keeps the closed sets."""
+    rows = points.select(F.col(y).alias("y")).distinct()
+    iv = row_intervals(zones, rows, key)
+    bd = row_boundary(zones, rows, key)
+    iv_side = iv.persist()
+    n = iv_side.count()
+    if n <= SCANLINE_BROADCAST_LIMIT:
+        iv_side = F.broadcast(iv_side)
+    if boundary == "exclude":
+        hit = points.join(
+            iv_side, (points[y] == iv_side["y"]) & (points[x] > iv_side["xa"]) & (points[x] < iv_side["xb"])
+        ).drop(iv_side["y"]).drop("xa", "xb")
+        on_edge = bd.select("vk", F.col("y").alias("__by"), F.col("xa").alias("__ba"), F.col("xb").alias("__bb"))
+        hit = hit.join(
+            F.broadcast(on_edge),
+            (hit["vk"] == on_edge["vk"]) & (hit[y] == on_edge["__by"]) & (hit[x] >= on_edge["__ba"]) & (hit[x] <= on_edge["__bb"]),
+            "left_anti",
+        )
+    elif boundary == "include":
+        closed = iv.unionByName(bd).persist()
+        if n <= SCANLINE_BROADCAST_LIMIT:
+            closed = F.broadcast(closed)
+        hit = points.join(
+            closed, (points[y] == closed["y"]) & (points[x] >= closed["xa"]) & (points[x] <= closed["xb"])
+        ).drop(closed["y"]).drop("xa", "xb").dropDuplicates([*points.columns, "zk"])
+    else:
+        raise ValueError("boundary must be 'exclude' or 'include'")
+    return hit.drop("vk").withColumnRenamed("zk", zone_col)

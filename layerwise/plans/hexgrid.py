@@ -49,37 +49,47 @@ def cell_of(lon: Column, lat: Column, size: float = CELL_SIZE_DEG) -> tuple[Colu
 
 
 def province_hex_cover(staged_wards: DataFrame, size: float = CELL_SIZE_DEG) -> DataFrame:
-    zones = W.ward_zones(staged_wards).withColumn("b", G.bbox("coords"))
-    prov = W.ward_attributes(staged_wards).select("ma_xa", "ten_tinh")
-    j = zones.select(
-        "ma_xa", "b",
-        F.explode(
-            F.sequence(F.ceil(F.col("b.ymin") / F.lit(size * ROW_STEP)), F.floor(F.col("b.ymax") / F.lit(size * ROW_STEP)))
-        ).alias("j"),
+    """Cells whose centre lies strictly inside a ward, with its province.
+
+    Generated, not tested point by point: for each lattice row crossing a
+    ward, the ward's inside intervals on that row (even-odd crossings) give
+    the range of cell columns directly; centres on a horizontal edge or a
+    vertex are removed."""
+    rs = size * ROW_STEP
+    zones = W.ward_zones(staged_wards)
+    prov = W.ward_attributes(staged_wards).select(F.col("ma_xa").alias("zk"), "ten_tinh")
+    b = zones.select(G.bbox("coords").alias("b"))
+    rows = (
+        b.select(F.explode(F.sequence(F.ceil(F.col("b.ymin") / rs), F.floor(F.col("b.ymax") / rs))).alias("j"))
+        .distinct()
+        .withColumn("y", F.col("j") * F.lit(rs))
     )
-    ij = j.select(
-        "ma_xa", "j",
+    iv = G.row_intervals(zones, rows.select("y"), "ma_xa").join(F.broadcast(rows), "y")
+    cells = iv.select(
+        "zk", "vk", "y", "j",
         F.explode(
             F.sequence(
-                F.ceil(F.col("b.xmin") / F.lit(size) - F.col("j") / 2),
-                F.floor(F.col("b.xmax") / F.lit(size) - F.col("j") / 2),
+                (F.floor(F.col("xa") / size - F.col("j") / 2) + 1).cast("bigint"),
+                (F.ceil(F.col("xb") / size - F.col("j") / 2) - 1).cast("bigint"),
             )
         ).alias("i"),
+    ).where(F.col("i").isNotNull())
+    cells = cells.withColumn("x", F.lit(size) * (F.col("i") + F.col("j") / 2))
+    bd = G.row_boundary(zones, rows.select("y"), "ma_xa").select(
+        "vk", F.col("y").alias("__by"), F.col("xa").alias("__ba"), F.col("xb").alias("__bb")
     )
-    centres = ij.select(
-        F.col("ma_xa").alias("owner"), "i", "j",
-        (F.lit(size) * (F.col("i") + F.col("j") / 2)).alias("center_lon"),
-        (F.lit(size * ROW_STEP) * F.col("j")).alias("center_lat"),
+    strict = cells.join(
+        F.broadcast(bd),
+        (cells["vk"] == bd["vk"]) & (cells["y"] == bd["__by"]) & (cells["x"] >= bd["__ba"]) & (cells["x"] <= bd["__bb"]),
+        "left_anti",
     )
-    idx = G.build_point_index(W.ward_zones(staged_wards), "ma_xa")
-    inside = G.locate_points(centres, idx, "center_lon", "center_lat", zone_col="ma_xa").where(F.col("ma_xa") == F.col("owner"))
-    out = inside.join(F.broadcast(prov), "ma_xa").select(
+    out = strict.join(F.broadcast(prov), "zk").select(
         hex_id(F.col("i"), F.col("j")).alias("hex_id"),
         F.col("ten_tinh").alias("province"),
         F.lit(COUNTRY_NAME).alias("country"),
         F.lit(RESOLUTION).alias("resolution"),
-        "center_lat",
-        "center_lon",
+        F.col("y").alias("center_lat"),
+        F.col("x").alias("center_lon"),
     )
     return out.dropDuplicates(["hex_id", "province"])
 

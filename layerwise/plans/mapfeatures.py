@@ -298,17 +298,20 @@ class MapLayers:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
+    # Staged layers feed several facts and checks within one job; they are
+    # persisted (memory and disk) so each is computed once per job.
+
     @_memo
     def staged_places(self):
-        return places_ingest(read_source(self.spark, self.root, "map_places"), read_source(self.spark, self.root, "map_divisions"))
+        return places_ingest(read_source(self.spark, self.root, "map_places"), read_source(self.spark, self.root, "map_divisions")).persist()
 
     @_memo
     def staged_land(self):
-        return land_ingest(read_source(self.spark, self.root, "map_land"), read_source(self.spark, self.root, "map_divisions"))
+        return land_ingest(read_source(self.spark, self.root, "map_land"), read_source(self.spark, self.root, "map_divisions")).persist()
 
     @_memo
     def staged_divisions(self):
-        return divisions_ingest(read_source(self.spark, self.root, "map_divisions"))
+        return divisions_ingest(read_source(self.spark, self.root, "map_divisions")).persist()
 
     @_memo
     def dim_ward(self):

@@ -43,15 +43,18 @@ def _r(c, d: int):
     return F.round(c.cast("decimal(38,18)"), d).cast("double")
 
 
-def ward_index(staged_wards: DataFrame) -> G.PointIndex:
-    return G.build_point_index(W.ward_zones(staged_wards), "ma_xa")
+def locate_pixels(pixels: DataFrame, zones: DataFrame, key: str, zone_col: str) -> DataFrame:
+    """Pixels with every zone strictly containing their centre. Pixel
+    centres sit on a raster grid, so the scanline join applies: its inside
+    intervals are computed per grid row, however many images there are."""
+    return G.locate_grid_points(pixels, zones, key, "lon", "lat", boundary="exclude", zone_col=zone_col)
 
 
 def ndvi_zonal_stats(pixels: DataFrame, staged_wards: DataFrame, max_qa: int = 1) -> DataFrame:
     """Per image date and ward: mean, min, max and quartiles (linear
     interpolation at (n - 1) q) of NDVI x 0.0001 over valid pixels, 6 decimals."""
     valid = pixels.where(F.col("SummaryQA") <= max_qa).select("image_date", "lon", "lat", "NDVI")
-    located = G.locate_points(valid, ward_index(staged_wards), "lon", "lat", zone_col="ma_xa")
+    located = locate_pixels(valid, W.ward_zones(staged_wards), "ma_xa", "ma_xa")
     agg = located.groupBy("image_date", "ma_xa").agg(
         F.avg("NDVI").alias("m"),
         F.min("NDVI").alias("lo"),
@@ -81,7 +84,7 @@ def ndvi_zonal_percentiles_approx(pixels: DataFrame, staged_wards: DataFrame, ma
     """Approximate quartiles (rank error at most n / accuracy) per image date
     and ward, with an exact pixel count; bounded memory per group."""
     valid = pixels.where(F.col("SummaryQA") <= max_qa).select("image_date", "lon", "lat", "NDVI")
-    located = G.locate_points(valid, ward_index(staged_wards), "lon", "lat", zone_col="ma_xa")
+    located = locate_pixels(valid, W.ward_zones(staged_wards), "ma_xa", "ma_xa")
     v = F.col("NDVI") * F.lit(NDVI_SCALE)
     agg = located.groupBy("image_date", "ma_xa").agg(
         F.count(F.lit(1)).alias("pixel_count"),
@@ -111,7 +114,7 @@ def fact_ndvi(staged: DataFrame, dim_ward_df: DataFrame, dates: DataFrame) -> Da
 def landcover_histogram(pixels: DataFrame, staged_wards: DataFrame) -> DataFrame:
     """Per year, ward and class: pixel count, area and share of the ward's
     classified pixels that year."""
-    located = G.locate_points(pixels.select("year", "lon", "lat", "class_code"), ward_index(staged_wards), "lon", "lat", zone_col="ma_xa")
+    located = locate_pixels(pixels.select("year", "lon", "lat", "class_code"), W.ward_zones(staged_wards), "ma_xa", "ma_xa")
     counts = located.groupBy("year", "ma_xa", "class_code").agg(F.count(F.lit(1)).alias("pixel_count"))
     totals = counts.groupBy("year", "ma_xa").agg(F.sum("pixel_count").alias("__total"))
     attrs = W.ward_attributes(staged_wards)
@@ -145,10 +148,9 @@ def era5_zonal_weather(
     [start, end] (dates after as_of removed); no pixel gives NULL measures.
     Wind is the speed of the mean vector, not the mean speed."""
     locs = G.with_shape(localities(staged_divisions), "geometry_wkt")
-    idx = G.build_point_index(locs.select("id", "gkind", "coords"), "id")
     last = min(end, as_of)
     px = pixels.where((F.col("observation_date") >= F.lit(start)) & (F.col("observation_date") <= F.lit(last)))
-    located = G.locate_points(px, idx, "lon", "lat", zone_col="location_id")
+    located = locate_pixels(px, locs.select("id", "gkind", "coords"), "id", "location_id")
     means = located.groupBy("location_id", "observation_date").agg(
         F.avg("temperature_2m").alias("t"),
         F.avg("temperature_2m_max").alias("tmax"),
