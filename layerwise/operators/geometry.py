@@ -583,11 +583,17 @@ def overlap_pairs(
     agg = edge_rows.unionByName(vin_rows).groupBy("fk", "zk").agg(
         F.sum("t").alias("area2"), F.max("hit").alias("hit"), F.max("vin").alias("vin")
     )
+    # The areas of both shapes bound the floating-point noise of the sum.
+    # Without edge contact or a shared vertex, two shapes meet only when
+    # one contains a whole part of the other, an area far above that floor.
+    fa = f.select("fk", shape_area_km2().alias("fa"))
+    za = z.select("zk", polygon_area_km2().alias("za"))
+    res = agg.join(fa, "fk").join(F.broadcast(za), "zk")
     raw_area = -F.col("area2") / 2.0
-    area = F.when(raw_area > 0, raw_area).otherwise(F.lit(0.0))
-    res = agg.select("fk", "zk", area.alias("overlap_km2"), "hit", "vin")
-    keep = F.col("hit") | F.col("vin") | (F.col("overlap_km2") > 1e-12)
-    return res.where(keep).select(F.col("fk").alias(fkey), F.col("zk").alias(zkey), "overlap_km2")
+    floor = F.lit(1e-9) * (F.col("fa") + F.col("za"))
+    area = F.when(raw_area > floor, raw_area).otherwise(F.lit(0.0))
+    keep = F.col("hit") | F.col("vin") | (area > 0)
+    return res.where(keep).select(F.col("fk").alias(fkey), F.col("zk").alias(zkey), area.alias("overlap_km2"))
 
 
 def _proj_x(x: Column) -> Column:

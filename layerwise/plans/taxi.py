@@ -224,13 +224,13 @@ def raw_trips(landed: DataFrame) -> DataFrame:
     )
 
 
-RAW_SCHEMA = T.StructType.fromDDL(
-    "vendor_id BIGINT, taxi_type STRING, pickup_datetime TIMESTAMP_NTZ, dropoff_datetime TIMESTAMP_NTZ, "
-    "passenger_count DOUBLE, trip_distance DOUBLE, rate_code_id DOUBLE, store_and_fwd_flag STRING, "
-    "pu_location_id BIGINT, do_location_id BIGINT, payment_type BIGINT, fare_amount DOUBLE, extra DOUBLE, "
-    "mta_tax DOUBLE, tip_amount DOUBLE, tolls_amount DOUBLE, improvement_surcharge DOUBLE, total_amount DOUBLE, "
-    "congestion_surcharge DOUBLE, airport_fee DOUBLE, _filename STRING, year INT, month INT, day INT"
-)
+_RAW_TYPES = {
+    "vendor_id": T.LongType(), "taxi_type": T.StringType(), "pickup_datetime": T.TimestampNTZType(),
+    "dropoff_datetime": T.TimestampNTZType(), "store_and_fwd_flag": T.StringType(), "pu_location_id": T.LongType(),
+    "do_location_id": T.LongType(), "payment_type": T.LongType(), "_filename": T.StringType(),
+    "year": T.IntegerType(), "month": T.IntegerType(), "day": T.IntegerType(),
+}
+RAW_SCHEMA = T.StructType([T.StructField(c, _RAW_TYPES.get(c, T.DoubleType())) for c in RAW_COLUMNS])
 
 
 def read_raw_trips(spark: SparkSession, raw_path: str) -> DataFrame | None:
