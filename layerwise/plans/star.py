@@ -145,7 +145,16 @@ class StarLayers:
         self.m = M.MapLayers(spark, root)
         self.z = Z.ZonalLayers(spark, root)
 
-    def models(self) -> dict[str, DataFrame]:
+    def models(self, cut_lineage: bool = True) -> dict[str, DataFrame]:
+        """Every dimension and fact; with ``cut_lineage`` each is written
+        once to the session's checkpoint folder, so the many checks run over
+        them plan against short plans instead of the whole build."""
+        models = self._models()
+        if cut_lineage:
+            models = {k: v.checkpoint(eager=True) for k, v in models.items()}
+        return models
+
+    def _models(self) -> dict[str, DataFrame]:
         return {
             "dim_date": dim_date(self.spark),
             "dim_month": dim_month(self.spark),
@@ -169,7 +178,8 @@ def ward_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage_profile_job(spark: SparkSession, root: str) -> DataFrame:
     s = StarLayers(spark, root)
-    return fact_coverage_profile(s.m.fact_place(), s.m.fact_land(), s.z.fact_ndvi(), s.z.fact_era5(), dim_date(spark))
+    facts = [f.checkpoint(eager=True) for f in (s.m.fact_place(), s.m.fact_land(), s.z.fact_ndvi(), s.z.fact_era5())]
+    return fact_coverage_profile(*facts, dim_date(spark))
 
 
 def schema_tests_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("layerwise-tests")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
