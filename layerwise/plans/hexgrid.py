@@ -5,9 +5,9 @@ centre at lon = s (i + j / 2), lat = s (sqrt(3) / 2) j, and each cell is the
 set of points nearest its centre. A point's cell is found by cube-coordinate
 rounding (pure column arithmetic), so tagging points is an equi-join on the
 cell id. The cover lists cells whose centre lies strictly inside a ward,
-labelled with the ward's province; candidate centres are generated per ward
-from its bounding box and tested against that ward only, so each centre is
-produced once per containing ward.
+labelled with the ward's province; it is generated row by row of the
+lattice from each ward's inside intervals, so no centre is tested point by
+point.
 """
 
 from __future__ import annotations
