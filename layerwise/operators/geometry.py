@@ -354,44 +354,83 @@ class PointIndex:
     broadcastable: bool
 
 
-def _grid_sizes(zones: DataFrame, coords: str) -> tuple[float, float]:
-    b = zones.select(bbox(coords).alias("b"))
-    stats = b.agg(
-        F.avg(F.col("b.xmax") - F.col("b.xmin")).alias("w"),
-        F.avg(F.col("b.ymax") - F.col("b.ymin")).alias("h"),
-    ).first()
-    w = stats["w"] or 0.0
-    h = stats["h"] or 0.0
-    return max(h / 32.0, 1e-5), max(w / 4.0, 1e-4)
-
-
 BROADCAST_EDGE_LIMIT = 5_000_000
 
 
-def build_point_index(zones: DataFrame, key: str, coords: str = "coords", kind: str = "gkind") -> PointIndex:
-    """Index polygon zones for ``locate_points``.
+@dataclass
+class ZoneSet:
+    """Polygon zones prepared once for joins: their shapes and edges
+    (persisted), grid sizes derived from their extents, and upper bounds on
+    the size of every table derived from them, so broadcasts are decided
+    without counting.
 
-    Every edge is listed under each (band, cell) where a point may see it:
-    bands its y range covers, and x cells from the zone's left bound to the
-    edge's right end (a ray towards +x from such a point can cross it). The
-    index size depends on the zones' shapes only, not on the points. Zones
-    are reference data (wards, provinces, a country): the index is cached
-    and its entry count checked before it is broadcast."""
-    zb = (
+    ``band`` and ``cell`` key the point index, ``grid`` the candidate cells
+    of overlap joins and ``slab`` their edge pairs."""
+
+    shapes: DataFrame
+    edges: DataFrame
+    band: float
+    cell: float
+    grid: float
+    slab: float
+    index_bound: float
+    cell_bound: float
+    slab_bound: float
+    _index: "PointIndex | None" = None
+
+    def point_index(self) -> "PointIndex":
+        if self._index is None:
+            self._index = _point_index(self)
+        return self._index
+
+
+def prepare_zones(zones: DataFrame, key: str, coords: str = "coords", kind: str = "gkind") -> ZoneSet:
+    """Prepare polygon zones (reference data such as wards or a country) for
+    ``locate_points``, ``overlap_pairs`` and the scanline join. One small
+    aggregation gives the zones' mean extents and edge lengths, from which
+    grid sizes and table-size bounds follow."""
+    shapes = (
         zones.where(F.col(coords).isNotNull())
         .select(
             F.col(key).alias("zk"),
             F.xxhash64(F.col(key), F.col(coords)).alias("vk"),
-            bbox(coords).alias("zb"),
             F.col(coords).alias("coords"),
             F.col(kind).alias("gkind"),
+            bbox(coords).alias("zb"),
         )
         .dropDuplicates(["vk"])
         .persist()
     )
-    band, cell = _grid_sizes(zb, "coords")
-    edges = shape_edges(zb, ["zk", "vk", "zb"])
-    e = edges.select(
+    edges = shape_edges(shapes, ["zk", "vk", "zb"]).persist()
+    w_z = F.col("zb.xmax") - F.col("zb.xmin")
+    h_z = F.col("zb.ymax") - F.col("zb.ymin")
+    per_zone = edges.groupBy("vk").agg(
+        F.first(w_z).alias("w"), F.first(h_z).alias("h"), F.count(F.lit(1)).alias("ne"),
+        F.sum(F.abs(F.col("y2") - F.col("y1"))).alias("sdy"), F.sum(F.abs(F.col("x2") - F.col("x1"))).alias("sdx"),
+    )
+    st = per_zone.agg(
+        F.count(F.lit(1)).alias("nz"), F.sum("w").alias("sw"), F.sum("h").alias("sh"), F.sum(F.col("w") * F.col("h")).alias("swh"),
+        F.sum("ne").alias("n"), F.sum("sdx").alias("sdx"), F.sum("sdy").alias("sdy"),
+        F.sum(F.col("sdy") * F.col("w")).alias("sdyw"), F.sum(F.col("ne") * F.col("w")).alias("new"),
+    ).first()
+    nz, n = st["nz"] or 0, st["n"] or 0
+    w = (st["sw"] or 0.0) / nz if nz else 0.0
+    h = (st["sh"] or 0.0) / nz if nz else 0.0
+    band, cell = max(h / 32.0, 1e-5), max(w / 4.0, 1e-4)
+    grid = max(cell * 2, 1e-4)
+    slab = max(min((st["sdx"] or 0.0) / n if n else grid, grid), 1e-5)
+    # Each edge is listed once per band its y range covers and per cell from
+    # its zone's left bound to its right end: at most (dy/band + 2)(w/cell + 2).
+    index_bound = ((st["sdyw"] or 0.0) / (band * cell) + 2 * (st["sdy"] or 0.0) / band
+                   + 2 * (st["new"] or 0.0) / cell + 4 * n)
+    cell_bound = (st["swh"] or 0.0) / grid ** 2 + 2 * ((st["sw"] or 0.0) + (st["sh"] or 0.0)) / grid + 4 * nz
+    slab_bound = (st["sdx"] or 0.0) / slab + 2 * n
+    return ZoneSet(shapes, edges, band, cell, grid, slab, index_bound, cell_bound, slab_bound)
+
+
+def _point_index(zs: ZoneSet) -> "PointIndex":
+    band, cell = zs.band, zs.cell
+    e = zs.edges.select(
         "zk", "vk", "x1", "y1", "x2", "y2",
         F.sequence(
             F.floor(F.least("y1", "y2") / band), F.floor(F.greatest("y1", "y2") / band)
@@ -400,13 +439,20 @@ def build_point_index(zones: DataFrame, key: str, coords: str = "coords", kind:
     )
     e = e.select("zk", "vk", "x1", "y1", "x2", "y2", F.explode("bands").alias("band"), "cells")
     e = e.select("zk", "vk", "x1", "y1", "x2", "y2", "band", F.explode("cells").alias("cell"))
-    table = (
-        e.groupBy("band", "cell")
-        .agg(F.collect_list(F.struct("zk", "vk", "x1", "y1", "x2", "y2")).alias("edges"), F.count(F.lit(1)).alias("n"))
-        .persist()
-    )
-    n = table.agg(F.sum("n")).first()[0] or 0
-    return PointIndex(table=table.drop("n"), band=band, cell=cell, broadcastable=n <= BROADCAST_EDGE_LIMIT)
+    table = e.groupBy("band", "cell").agg(F.collect_list(F.struct("zk", "vk", "x1", "y1", "x2", "y2")).alias("edges"))
+    return PointIndex(table=table, band=band, cell=cell, broadcastable=zs.index_bound <= BROADCAST_EDGE_LIMIT)
+
+
+def build_point_index(zones: DataFrame | ZoneSet, key: str = "zk", coords: str = "coords", kind: str = "gkind") -> PointIndex:
+    """Index polygon zones for ``locate_points``.
+
+    Every edge is listed under each (band, cell) where a point may see it:
+    bands its y range covers, and x cells from the zone's left bound to the
+    edge's right end (a ray towards +x from such a point can cross it). The
+    index size depends on the zones' shapes only, not on the points; it is
+    broadcast when its size bound allows."""
+    zs = zones if isinstance(zones, ZoneSet) else prepare_zones(zones, key, coords, kind)
+    return zs.point_index()
 
 
 def _zones_hit(px: str, py: str, boundary: str) -> Column:
@@ -525,21 +571,14 @@ def overlap_pairs(
         .withColumn("fb", bbox("coords"))
         .persist()
     )
-    z = (
-        zones.select(F.col(zkey).alias("zk"), F.col(coords).alias("coords"), F.col(kind).alias("gkind"))
-        .where(F.col("coords").isNotNull())
-        .withColumn("zb", bbox("coords"))
-        .persist()
-    )
-    _, cell = _grid_sizes(z, "coords")
-    g = max(cell * 2, 1e-4)
-    ze = shape_edges(z, ["zk"])
-    stats = ze.agg(F.avg(F.abs(F.col("x2") - F.col("x1"))).alias("dx"), F.count(F.lit(1)).alias("n")).first()
-    s = max(min(stats["dx"] or g, g), 1e-5)
+    zs = zones if isinstance(zones, ZoneSet) else prepare_zones(zones, zkey, coords, kind)
+    z = zs.shapes
+    g, s = zs.grid, zs.slab
+    ze = zs.edges
 
     zc = z.select("zk", "zb", F.explode(F.expr(_cells_sql("zb", g))).alias("c"))
-    zc = zc.select("zk", "zb", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")).persist()
-    if zc.count() <= BROADCAST_EDGE_LIMIT:
+    zc = zc.select("zk", "zb", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
+    if zs.cell_bound <= BROADCAST_EDGE_LIMIT:
         zc = F.broadcast(zc)
     fc = f.withColumn("fedges", F.expr(_edges_array_sql())).select(
         "fk", "fb", "fedges", F.explode(F.expr(_cells_sql("fb", g))).alias("c")
@@ -561,7 +600,7 @@ def overlap_pairs(
         F.col("x2").alias("zx2"), F.col("y2").alias("zy2"),
         F.explode(F.sequence(F.floor(F.least("x1", "x2") / s), F.floor(F.greatest("x1", "x2") / s))).alias("slab"),
     )
-    if (stats["n"] or 0) * 4 <= BROADCAST_EDGE_LIMIT:
+    if zs.slab_bound <= BROADCAST_EDGE_LIMIT:
         zslab = F.broadcast(zslab)
     ep = fe.join(zslab, ["zk", "slab"])
     lo = F.greatest(F.least("x1", "x2"), F.least("zx1", "zx2"))
@@ -576,8 +615,7 @@ def overlap_pairs(
     first = f.where(F.col("gkind") != "polygon").select(
         "fk", F.col("coords")[0][0][0][0].alias("vx"), F.col("coords")[0][0][0][1].alias("vy")
     )
-    zidx = build_point_index(z.select("zk", "coords", "gkind"), "zk")
-    vin = locate_points(first, zidx, "vx", "vy", boundary="include", zone_col="zk")
+    vin = locate_points(first, zs.point_index(), "vx", "vy", boundary="include", zone_col="zk")
     vin_rows = vin.select("fk", "zk", F.lit(0.0).alias("t"), F.lit(False).alias("hit"), F.lit(True).alias("vin"))
 
     agg = edge_rows.unionByName(vin_rows).groupBy("fk", "zk").agg(
@@ -662,7 +700,7 @@ def _cells_sql(b: str, g: float) -> str:
 SCANLINE_BROADCAST_LIMIT = 5_000_000
 
 
-def row_intervals(zones: DataFrame, rows: DataFrame, key: str, y: str = "y", coords: str = "coords", kind: str = "gkind") -> DataFrame:
+def row_intervals(zones: DataFrame | ZoneSet, rows: DataFrame, key: str = "zk", y: str = "y", coords: str = "coords", kind: str = "gkind") -> DataFrame:
     """For every scan row (a latitude) and zone, the open x intervals inside
     the zone: the crossings of the row with the zone's edges (half-open rule
     in y), sorted and paired by even-odd parity. Holes and multiple parts
@@ -670,14 +708,10 @@ def row_intervals(zones: DataFrame, rows: DataFrame, key: str, y: str = "y", coo
 
     ``rows`` holds distinct latitudes. For raster grids their number is the
     grid's row count, which does not grow with the number of images."""
-    zb = zones.where(F.col(coords).isNotNull()).select(
-        F.col(key).alias("zk"), F.xxhash64(F.col(key), F.col(coords)).alias("vk"),
-        F.col(coords).alias("coords"), F.col(kind).alias("gkind"),
-    ).dropDuplicates(["vk"])
-    e = shape_edges(zb, ["zk", "vk"]).where(F.col("y1") != F.col("y2"))
+    zs = zones if isinstance(zones, ZoneSet) else prepare_zones(zones, key, coords, kind)
+    e = zs.edges.where(F.col("y1") != F.col("y2"))
     e = e.select("zk", "vk", "x1", "y1", "x2", "y2", F.least("y1", "y2").alias("ylo"), F.greatest("y1", "y2").alias("yhi"))
-    band, _ = _grid_sizes(zb, "coords")
-    bucket = band * 4
+    bucket = zs.band * 4
     eb = e.withColumn("b", F.explode(F.sequence(F.floor(F.col("ylo") / bucket), F.floor(F.col("yhi") / bucket))))
     rb = rows.select(F.col(y).alias("y")).withColumn("b", F.floor(F.col("y") / bucket))
     cross = rb.join(eb, "b").where((F.col("y") >= F.col("ylo")) & (F.col("y") < F.col("yhi")))
@@ -693,14 +727,11 @@ def row_intervals(zones: DataFrame, rows: DataFrame, key: str, y: str = "y", coo
     return pairs.select("zk", "vk", "y", F.col("xs")[F.col("k") * 2].alias("xa"), F.col("xs")[F.col("k") * 2 + 1].alias("xb"))
 
 
-def row_boundary(zones: DataFrame, rows: DataFrame, key: str, y: str = "y", coords: str = "coords", kind: str = "gkind") -> DataFrame:
+def row_boundary(zones: DataFrame | ZoneSet, rows: DataFrame, key: str = "zk", y: str = "y", coords: str = "coords", kind: str = "gkind") -> DataFrame:
     """Boundary pieces lying on scan rows: horizontal edges and vertices,
     as closed x intervals (zk, vk, y, xa, xb)."""
-    zb = zones.where(F.col(coords).isNotNull()).select(
-        F.col(key).alias("zk"), F.xxhash64(F.col(key), F.col(coords)).alias("vk"),
-        F.col(coords).alias("coords"), F.col(kind).alias("gkind"),
-    ).dropDuplicates(["vk"])
-    e = shape_edges(zb, ["zk", "vk"])
+    zs = zones if isinstance(zones, ZoneSet) else prepare_zones(zones, key, coords, kind)
+    e = zs.edges
     flat = e.where(F.col("y1") == F.col("y2")).select(
         "zk", "vk", F.col("y1").alias("y"), F.least("x1", "x2").alias("xa"), F.greatest("x1", "x2").alias("xb")
     )
@@ -720,8 +751,9 @@ def locate_grid_points(
     all in generated code. ``boundary='exclude'`` keeps points strictly
     inside (off every edge and vertex), 'include' keeps the closed sets."""
     rows = points.select(F.col(y).alias("y")).distinct()
-    iv = row_intervals(zones, rows, key)
-    bd = row_boundary(zones, rows, key)
+    zs = zones if isinstance(zones, ZoneSet) else prepare_zones(zones, key)
+    iv = row_intervals(zs, rows)
+    bd = row_boundary(zs, rows)
     iv_side = iv.persist()
     n = iv_side.count()
     if n <= SCANLINE_BROADCAST_LIMIT:

@@ -64,7 +64,8 @@ def province_hex_cover(staged_wards: DataFrame, size: float = CELL_SIZE_DEG) ->
         .distinct()
         .withColumn("y", F.col("j") * F.lit(rs))
     )
-    iv = G.row_intervals(zones, rows.select("y"), "ma_xa").join(F.broadcast(rows), "y")
+    zs = G.prepare_zones(zones, "ma_xa")
+    iv = G.row_intervals(zs, rows.select("y")).join(F.broadcast(rows), "y")
     cells = iv.select(
         "zk", "vk", "y", "j",
         F.explode(
@@ -75,7 +76,7 @@ def province_hex_cover(staged_wards: DataFrame, size: float = CELL_SIZE_DEG) ->
         ).alias("i"),
     ).where(F.col("i").isNotNull())
     cells = cells.withColumn("x", F.lit(size) * (F.col("i") + F.col("j") / 2))
-    bd = G.row_boundary(zones, rows.select("y"), "ma_xa").select(
+    bd = G.row_boundary(zs, rows.select("y")).select(
         "vk", F.col("y").alias("__by"), F.col("xa").alias("__ba"), F.col("xb").alias("__bb")
     )
     strict = cells.join(
