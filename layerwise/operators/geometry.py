@@ -376,6 +376,7 @@ class ZoneSet:
     index_bound: float
     cell_bound: float
     slab_bound: float
+    shared_keys: bool = False
     _index: "PointIndex | None" = None
 
     def point_index(self) -> "PointIndex":
@@ -405,11 +406,11 @@ def prepare_zones(zones: DataFrame, key: str, coords: str = "coords", kind: str
     w_z = F.col("zb.xmax") - F.col("zb.xmin")
     h_z = F.col("zb.ymax") - F.col("zb.ymin")
     per_zone = edges.groupBy("vk").agg(
-        F.first(w_z).alias("w"), F.first(h_z).alias("h"), F.count(F.lit(1)).alias("ne"),
+        F.first("zk").alias("zk"), F.first(w_z).alias("w"), F.first(h_z).alias("h"), F.count(F.lit(1)).alias("ne"),
         F.sum(F.abs(F.col("y2") - F.col("y1"))).alias("sdy"), F.sum(F.abs(F.col("x2") - F.col("x1"))).alias("sdx"),
     )
     st = per_zone.agg(
-        F.count(F.lit(1)).alias("nz"), F.sum("w").alias("sw"), F.sum("h").alias("sh"), F.sum(F.col("w") * F.col("h")).alias("swh"),
+        F.count(F.lit(1)).alias("nz"), F.count_distinct("zk").alias("nk"), F.sum("w").alias("sw"), F.sum("h").alias("sh"), F.sum(F.col("w") * F.col("h")).alias("swh"),
         F.sum("ne").alias("n"), F.sum("sdx").alias("sdx"), F.sum("sdy").alias("sdy"),
         F.sum(F.col("sdy") * F.col("w")).alias("sdyw"), F.sum(F.col("ne") * F.col("w")).alias("new"),
     ).first()
@@ -425,7 +426,9 @@ def prepare_zones(zones: DataFrame, key: str, coords: str = "coords", kind: str
                    + 2 * (st["new"] or 0.0) / cell + 4 * n)
     cell_bound = (st["swh"] or 0.0) / grid ** 2 + 2 * ((st["sw"] or 0.0) + (st["sh"] or 0.0)) / grid + 4 * nz
     slab_bound = (st["sdx"] or 0.0) / slab + 2 * n
-    return ZoneSet(shapes, edges, band, cell, grid, slab, index_bound, cell_bound, slab_bound)
+    # Zones sharing a key with different shapes could both contain a point.
+    shared = (st["nk"] or 0) < nz
+    return ZoneSet(shapes, edges, band, cell, grid, slab, index_bound, cell_bound, slab_bound, shared)
 
 
 def _point_index(zs: ZoneSet) -> "PointIndex":
@@ -777,4 +780,8 @@ def locate_grid_points(
         ).drop(closed["y"]).drop("xa", "xb").dropDuplicates([*points.columns, "zk"])
     else:
         raise ValueError("boundary must be 'exclude' or 'include'")
-    return hit.drop("vk").withColumnRenamed("zk", zone_col)
+    hit = hit.drop("vk")
+    if zs.shared_keys and boundary == "exclude":
+        # A key with several differing shapes: report each point once per key.
+        hit = hit.dropDuplicates([*points.columns, "zk"])
+    return hit.withColumnRenamed("zk", zone_col)

@@ -113,3 +113,16 @@ def test_overlaps_over_a_tiling_sum_to_the_feature_area(spark):
     ov = G.overlap_pairs(f, zones, "id", "zid").groupBy("id").agg(F.sum("overlap_km2").alias("s"))
     for r in ov.join(f.select("id", "total"), "id").collect():
         assert r.s == pytest.approx(r.total, rel=1e-9)
+
+
+def test_key_with_two_shapes_counts_a_point_once(spark):
+    zones = shapes(spark, [
+        ("A", "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0))"),
+        ("A", "POLYGON ((1 1, 5 1, 5 5, 1 5, 1 1))"),
+        ("B", "POLYGON ((4 0, 8 0, 8 4, 4 4, 4 0))"),
+    ], "zid")
+    pts = spark.createDataFrame([(1, 2.0, 2.0), (2, 0.5, 0.5), (3, 6.0, 2.0)], "pid int, x double, y double")
+    got = sorted((r.pid, r.zone_key) for r in G.locate_grid_points(pts, zones, "zid", "x", "y").collect())
+    assert got == [(1, "A"), (2, "A"), (3, "B")]
+    idx = G.build_point_index(zones, "zid")
+    assert sorted((r.pid, r.zone_key) for r in G.locate_points(pts, idx, "x", "y").collect()) == got
