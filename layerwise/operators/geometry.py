@@ -21,6 +21,13 @@ generation. Joins between shapes are equi-joins on grid keys:
   edge along x), computed in the WGS84 cylindrical equal-area projection,
   so areas are ellipsoidal. No polygon clipping is needed: it is a join
   and a sum.
+* ``locate_grid_points`` serves points on few distinct latitudes (raster
+  pixels, lattice cells): each zone's inside intervals are computed once per
+  latitude (a scanline), and points meet them in a broadcast equi-join.
+
+Zones are reference data. ``prepare_zones`` persists their shapes and edges
+once and derives grid sizes and upper bounds on every derived table from one
+aggregation, so each broadcast is decided on a proven size bound.
 """
 
 from __future__ import annotations
