@@ -73,28 +73,39 @@ def flatten_places(places: DataFrame) -> DataFrame:
     )
 
 
-def places_ingest(places: DataFrame, divisions: DataFrame) -> DataFrame:
+def country_zones(divisions: DataFrame, country: str = COUNTRY) -> G.ZoneSet:
+    """The country boundary prepared for point location and overlaps."""
+    return G.prepare_zones(country_boundary(divisions, country), "zone")
+
+
+def ward_zone_set(dim_ward_df: DataFrame) -> G.ZoneSet:
+    """Ward shapes (one per ward code) prepared for point location and overlaps."""
+    zones = G.with_shape(dim_ward_df.select("ma_xa", "geometry_wkt"), "geometry_wkt").dropDuplicates(["ma_xa"])
+    return G.prepare_zones(zones, "ma_xa")
+
+
+def places_ingest(places: DataFrame, divisions: DataFrame, country: G.ZoneSet | None = None) -> DataFrame:
     """Flattened places inside the country boundary (edges included)."""
     flat = flatten_places(places).where(
         F.col("id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
-    idx = G.build_point_index(country_boundary(divisions), "zone")
+    idx = (country or country_zones(divisions)).point_index()
     inside = G.locate_points(flat, idx, "longitude", "latitude", boundary="include")
     return inside.select(*PLACE_COLUMNS)
 
 
-def _inside_country(features: DataFrame, divisions: DataFrame) -> DataFrame:
+def _inside_country(features: DataFrame, divisions: DataFrame, country: G.ZoneSet | None = None) -> DataFrame:
     """Rows whose shape intersects the country boundary (touching counts),
     tested once per distinct shape text."""
     shapes = G.with_shape(features.select("geometry_wkt").distinct(), "geometry_wkt")
-    hit = G.overlap_pairs(shapes, country_boundary(divisions), "geometry_wkt", "zone")
+    hit = G.overlap_pairs(shapes, country or country_zones(divisions), "geometry_wkt", "zone")
     return features.join(hit.select("geometry_wkt").distinct(), "geometry_wkt", "left_semi")
 
 
-def land_ingest(land: DataFrame, divisions: DataFrame) -> DataFrame:
+def land_ingest(land: DataFrame, divisions: DataFrame, country: G.ZoneSet | None = None) -> DataFrame:
     """Land features inside the country with name and planar centroid."""
     rows = land.where(F.col("id").isNotNull() & F.col("geometry_wkt").isNotNull())
-    kept = G.with_shape(_inside_country(rows, divisions), "geometry_wkt")
+    kept = G.with_shape(_inside_country(rows, divisions, country), "geometry_wkt")
     c = G.centroid()
     return kept.select(
         "id", "subtype", "class", F.col("names.primary").alias("land_name"),
@@ -147,15 +158,16 @@ def _date_key(dates: DataFrame, y="year", m="month", d="day"):
 # ---------------------------------------------------------------- facts
 
 
-def fact_place(staged_places: DataFrame, dim_ward_df: DataFrame, categories: DataFrame, dates: DataFrame) -> DataFrame:
+def fact_place(
+    staged_places: DataFrame, dim_ward_df: DataFrame, categories: DataFrame, dates: DataFrame, wards: G.ZoneSet | None = None
+) -> DataFrame:
     """Latest version of each place, its containing ward (strictly inside,
     or NULL), its category and ingestion date."""
     latest = latest_per_key(staged_places, ["id"])
     with_cat = latest.join(
         F.broadcast(categories.select("sk_place_category", "primary_category")), "primary_category", "inner"
     )
-    zones = G.with_shape(dim_ward_df.select("ma_xa", "geometry_wkt"), "geometry_wkt")
-    idx = G.build_point_index(zones, "ma_xa")
+    idx = (wards or ward_zone_set(dim_ward_df)).point_index()
     located = G.locate_points(with_cat, idx, "longitude", "latitude", boundary="exclude", how="left", zone_col="ma_xa")
     keys = dim_ward_df.select("ma_xa", "sk_ward").distinct()
     d = dates.select(F.col("sk_date").alias("sk_date_ingested"), F.col("date").alias("__d"))
@@ -172,14 +184,15 @@ def fact_place(staged_places: DataFrame, dim_ward_df: DataFrame, categories: Dat
     )
 
 
-def fact_land_feature(staged_land: DataFrame, dim_ward_df: DataFrame, classes: DataFrame, dates: DataFrame) -> DataFrame:
+def fact_land_feature(
+    staged_land: DataFrame, dim_ward_df: DataFrame, classes: DataFrame, dates: DataFrame, wards: G.ZoneSet | None = None
+) -> DataFrame:
     """Latest version of each land feature, one row per intersecting ward,
     with ellipsoidal areas inside the ward and in total."""
     latest = latest_per_key(staged_land, ["id"])
     with_class = latest.join(F.broadcast(classes), ["subtype", "class"], "inner")
     feats = G.with_shape(with_class, "geometry_wkt")
-    zones = G.with_shape(dim_ward_df.select("ma_xa", "geometry_wkt"), "geometry_wkt").dropDuplicates(["ma_xa"])
-    pairs = G.overlap_pairs(feats, zones, "id", "ma_xa")
+    pairs = G.overlap_pairs(feats, wards or ward_zone_set(dim_ward_df), "id", "ma_xa")
     keys = dim_ward_df.select("ma_xa", "sk_ward").distinct()
     d = dates.select(F.col("sk_date").alias("sk_date_ingested"), F.col("date").alias("__d"))
     base = feats.select(
@@ -198,13 +211,12 @@ def fact_land_feature(staged_land: DataFrame, dim_ward_df: DataFrame, classes: D
     )
 
 
-def dim_division_area(staged_divisions: DataFrame, dim_ward_df: DataFrame) -> DataFrame:
+def dim_division_area(staged_divisions: DataFrame, dim_ward_df: DataFrame, wards: G.ZoneSet | None = None) -> DataFrame:
     """Each division with the ward it overlaps most (ties to the smaller
     ward code); divisions meeting no ward drop out."""
     latest = latest_per_key(staged_divisions, ["id"])
     feats = G.with_shape(latest, "geometry_wkt")
-    zones = G.with_shape(dim_ward_df.select("ma_xa", "geometry_wkt"), "geometry_wkt").dropDuplicates(["ma_xa"])
-    pairs = G.overlap_pairs(feats, zones, "id", "ma_xa")
+    pairs = G.overlap_pairs(feats, wards or ward_zone_set(dim_ward_df), "id", "ma_xa")
     best = pairs.groupBy("id").agg(
         F.min_by(F.struct("ma_xa", "overlap_km2"), F.struct(-F.col("overlap_km2"), F.col("ma_xa"))).alias("b")
     )
@@ -303,19 +315,35 @@ class MapLayers:
 
     @_memo
     def staged_places(self):
-        return places_ingest(read_source(self.spark, self.root, "map_places"), read_source(self.spark, self.root, "map_divisions")).persist()
+        return places_ingest(
+            read_source(self.spark, self.root, "map_places"), read_source(self.spark, self.root, "map_divisions"), self.country()
+        ).persist()
 
     @_memo
     def staged_land(self):
-        return land_ingest(read_source(self.spark, self.root, "map_land"), read_source(self.spark, self.root, "map_divisions")).persist()
+        return land_ingest(
+            read_source(self.spark, self.root, "map_land"), read_source(self.spark, self.root, "map_divisions"), self.country()
+        ).persist()
+
+    @_memo
+    def country(self):
+        return country_zones(read_source(self.spark, self.root, "map_divisions"))
+
+    @_memo
+    def wards(self):
+        return ward_zone_set(self.dim_ward())
 
     @_memo
     def staged_divisions(self):
         return divisions_ingest(read_source(self.spark, self.root, "map_divisions")).persist()
 
+    @_memo
+    def staged_wards(self):
+        return W.staged_new_wards(self.spark, self.root)
+
     @_memo
     def dim_ward(self):
-        return W.dim_ward(W.staged_new_wards(self.spark, self.root)).persist()
+        return W.dim_ward(self.staged_wards()).persist()
 
     @_memo
     def dates(self):
@@ -331,15 +359,15 @@ class MapLayers:
 
     @_memo
     def fact_place(self):
-        return fact_place(self.staged_places(), self.dim_ward(), self.categories(), self.dates())
+        return fact_place(self.staged_places(), self.dim_ward(), self.categories(), self.dates(), self.wards())
 
     @_memo
     def fact_land(self):
-        return fact_land_feature(self.staged_land(), self.dim_ward(), self.classes(), self.dates())
+        return fact_land_feature(self.staged_land(), self.dim_ward(), self.classes(), self.dates(), self.wards())
 
     @_memo
     def division_area(self):
-        return dim_division_area(self.staged_divisions(), self.dim_ward())
+        return dim_division_area(self.staged_divisions(), self.dim_ward(), self.wards())
 
 
 def places_ingest_job(spark, root):

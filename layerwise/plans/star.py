@@ -143,7 +143,7 @@ class StarLayers:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.m = M.MapLayers(spark, root)
-        self.z = Z.ZonalLayers(spark, root)
+        self.z = Z.ZonalLayers(spark, root, self.m)
 
     def models(self, cut_lineage: bool = True) -> dict[str, DataFrame]:
         """Every dimension and fact; with ``cut_lineage`` each is written

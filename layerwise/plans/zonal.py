@@ -224,9 +224,9 @@ AS_OF = dt.date(2025, 1, 10)
 class ZonalLayers:
     """Zonal layers of one source folder, each planned once per job."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, maps: M.MapLayers | None = None):
         self.spark, self.root = spark, root
-        self._m = M.MapLayers(spark, root)
+        self._m = maps or M.MapLayers(spark, root)
         self._cache = {}
 
     def _get(self, name, fn):
@@ -235,7 +235,7 @@ class ZonalLayers:
         return self._cache[name]
 
     def wards(self):
-        return self._get("wards", lambda: W.staged_new_wards(self.spark, self.root))
+        return self._m.staged_wards()
 
     def dim_ward(self):
         return self._m.dim_ward()
