@@ -167,7 +167,9 @@ def fact_place(
     with_cat = latest.join(
         F.broadcast(categories.select("sk_place_category", "primary_category")), "primary_category", "inner"
     )
-    idx = (wards or ward_zone_set(dim_ward_df)).point_index()
+    if wards is None:
+        wards = G.prepare_zones(G.with_shape(dim_ward_df.select("ma_xa", "geometry_wkt"), "geometry_wkt"), "ma_xa")
+    idx = wards.point_index()
     located = G.locate_points(with_cat, idx, "longitude", "latitude", boundary="exclude", how="left", zone_col="ma_xa")
     keys = dim_ward_df.select("ma_xa", "sk_ward").distinct()
     d = dates.select(F.col("sk_date").alias("sk_date_ingested"), F.col("date").alias("__d"))
@@ -359,7 +361,7 @@ class MapLayers:
 
     @_memo
     def fact_place(self):
-        return fact_place(self.staged_places(), self.dim_ward(), self.categories(), self.dates(), self.wards())
+        return fact_place(self.staged_places(), self.dim_ward(), self.categories(), self.dates())
 
     @_memo
     def fact_land(self):

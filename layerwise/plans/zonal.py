@@ -5,9 +5,9 @@ edges and holes excluded). Pixel centres lie on a raster grid, so they are
 located with the scanline join: the zones' inside intervals are computed
 once per grid row and broadcast, pixels meet them map-side, and the result
 is aggregated per (date, zone) with partial aggregation. The pixel table is
-shuffled only as per-partition partial aggregates. NDVI percentiles are exact: NDVI is an integer index,
-so each group's value histogram is bounded by its value range, not by the
-number of pixels.
+shuffled only as per-partition partial aggregates. NDVI percentiles are
+exact: NDVI is an integer index, so each group's value histogram is bounded
+by its value range, not by the number of pixels.
 """
 
 from __future__ import annotations
