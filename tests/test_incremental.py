@@ -53,3 +53,20 @@ def test_pending_range():
     assert inc.pending_range(dt.date(2024, 12, 31), dt.date(2015, 1, 1), dt.date(2025, 1, 5), cap_days=30) == (dt.date(2025, 1, 1), dt.date(2025, 1, 5))
     assert inc.pending_range(dt.date(2024, 1, 1), dt.date(2015, 1, 1), dt.date(2025, 1, 5), cap_days=30) == (dt.date(2024, 1, 2), dt.date(2024, 1, 31))
     assert inc.pending_range(dt.date(2025, 1, 9), dt.date(2015, 1, 1), dt.date(2025, 1, 5)) is None
+
+
+def test_pending_load_periods(spark):
+    from layerwise.plans.zonal import pending_load_periods
+
+    era5 = spark.createDataFrame([(dt.date(2024, 12, 31),)], "observation_date date")
+    ndvi = spark.createDataFrame([(dt.date(2024, 12, 18),)], "image_date date")
+    lc = spark.createDataFrame([(2023,)], "year int")
+    got = {r.dataset: (r.period_start, r.period_end, r.periods) for r in pending_load_periods(spark, era5, ndvi, lc, dt.date(2025, 1, 10)).collect()}
+    assert got["era5"] == (dt.date(2025, 1, 1), dt.date(2025, 1, 5), 5)
+    assert got["ndvi"] == (dt.date(2024, 12, 19), dt.date(2025, 1, 10), 23)
+    assert got["landcover"] == (dt.date(2023, 1, 1), dt.date(2025, 1, 1), 3)
+    assert got["weather"] == (dt.date(2024, 1, 11), dt.date(2025, 1, 9), 365)
+    empty = pending_load_periods(spark, None, None, None, dt.date(2025, 1, 10)).collect()
+    starts = {r.dataset: r.period_start for r in empty}
+    assert starts["ndvi"] == dt.date(2015, 1, 1) and starts["landcover"] == dt.date(2015, 1, 1)
+    assert "era5" in starts
