@@ -104,3 +104,31 @@ def test_stream_restart_adds_no_duplicates(spark, scratch, data_dir):
     streamed = sorted(map(tuple, taxi.read_raw_trips(spark, raw).drop("_filename").collect()), key=str)
     batch = taxi.load_raw_trips(spark, taxi.land_trips(trips, f"{scratch}/full"), f"{scratch}/full/raw")
     assert streamed == sorted(map(tuple, batch.drop("_filename").collect()), key=str)
+
+
+def test_era5_locality_means(spark):
+    from layerwise.plans import zonal
+
+    # made-up localities and reanalysis pixels
+    divisions = spark.createDataFrame(
+        [("L1", "locality", "Một", "VN", "R1", 0.5, 0.5, "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))", 2025, 3, 5),
+         ("L2", "locality", "Hai", "VN", "R1", 2.5, 0.5, "POLYGON ((2 0, 3 0, 3 1, 2 1, 2 0))", 2025, 3, 5)],
+        "id string, subtype string, location_name string, country string, region string, latitude double, "
+        "longitude double, geometry_wkt string, year int, month int, day int",
+    )
+    d = dt.date(2024, 1, 2)
+    pixels = spark.createDataFrame(
+        [(d, 0.25, 0.5, 300.0, 305.0, 0.002, 3.0, 0.0, 0.3), (d, 0.75, 0.5, 302.0, 307.0, 0.0, -3.0, 0.0, None),
+         (d, 5.0, 5.0, 250.0, 250.0, 1.0, 9.0, 9.0, 1.0)],
+        "observation_date date, lon double, lat double, temperature_2m double, temperature_2m_max double, "
+        "total_precipitation_sum double, u_component_of_wind_10m double, v_component_of_wind_10m double, "
+        "volumetric_soil_water_layer_1 double",
+    )
+    out = zonal.era5_zonal_weather(pixels, divisions, dt.date(2024, 1, 1), dt.date(2024, 1, 3), dt.date(2025, 1, 10))
+    rows = {(r.location_id, r.observation_date): r for r in out.collect()}
+    assert len(rows) == 6
+    r = rows[("L1", d)]
+    assert r.avg_temp_c == pytest.approx(27.85) and r.max_temp_c == pytest.approx(32.85)
+    assert r.precip_mm == pytest.approx(1.0) and r.wind_speed_ms == pytest.approx(0.0) and r.soil_moisture == pytest.approx(0.3)
+    assert r.image_key == "20240102"
+    assert rows[("L2", d)].avg_temp_c is None and rows[("L1", dt.date(2024, 1, 1))].precip_mm is None
