@@ -98,7 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     drawn = known.orderBy("place", "id", "label").limit(sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")  # sample_rows small rows
     learned = texts.repartition(1).sortWithinPartitions("place", "text").select("text", "label").mapInArrow(learn, "weights binary").first()
-    return np.frombuffer(learned["weights"], np.float32)
+    return np.frombuffer(learned["weights"], np.float32) if learned else np.zeros((1 << TABLE_BITS) + 1, np.float32)
 
 
 def scores(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
