@@ -39,18 +39,20 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+def mixed(columns: list[np.ndarray]) -> np.ndarray:
+    """One hash per row of equally long hash columns; their order matters."""
+    out = np.full(len(columns[0]), len(columns), np.uint64)
+    for column in columns:
+        out = (out ^ column) * _ODD
+        out ^= out >> _HALF
+    return out
+
+
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` consecutive words, given the words'
     hashes. Fewer words make one run; no words make none."""
     width = min(width, len(words))
-    if not width:
-        return words
-    n = len(words) - width + 1
-    out = np.full(n, width, np.uint64)
-    for j in range(width):
-        out = (out ^ words[j : j + n]) * _ODD
-        out ^= out >> _HALF
-    return out
+    return mixed([words[j : len(words) - width + 1 + j] for j in range(width)]) if width else words
 
 
 def file_system(uri: str):

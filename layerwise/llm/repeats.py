@@ -8,11 +8,14 @@ in a window whose words also start in a document of a smaller id is removed.
    occur in two different texts can lead to repeated windows.
 2. Documents are dealt into shards of a bounded size. Each shard compiles an
    Aho-Corasick automaton of the recurring phrases that its documents hold
-   and streams all its documents through it. Windows around an occurrence are
-   candidates. The work grows with the input, since no shard searches for the
-   phrases of another.
-3. Candidate windows are compared over all documents by a hash of their 50
-   words: those with an owner of a smaller id are removed.
+   and streams all its documents through it. Windows represented by an occurrence
+   are candidates. The work grows with the input, since no shard searches for
+   the phrases of another.
+3. The neighbouring windows of one phrase make up a span. Equal spans of
+   different documents are settled as a whole: all but the first repeat.
+   Single windows are compared, by a hash of their words, only for the first
+   document of each span, and only where a phrase has spans that differ, as at
+   the ends of a shared passage.
 
 Documents with the very same words as one of a smaller id are settled before
 step 2: everything in them repeats.
@@ -29,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwise.llm.common import run_hashes, settle, text_bytes, word_hashes
+from layerwise.llm.common import mixed, run_hashes, settle, text_bytes, word_hashes
 from layerwise.sources.tables import read_source
 
 WINDOW_WORDS = 50
@@ -46,40 +49,43 @@ def _running(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def chosen_phrases(words: list[bytes], window: int, phrase: int) -> list[bytes]:
-    """The phrases that represent the windows of a document."""
-    if len(words) < window:
-        return []
-    hashes = run_hashes(word_hashes(words), phrase)
-    width = window - phrase + 1
-    least = _running(np.minimum, hashes, width)
-    chosen = _running(np.maximum, np.pad(least, width - 1), width) == hashes
-    return list({b" ".join(words[i : i + phrase]) for i in np.flatnonzero(chosen).tolist()})
+def chosen_phrases(phrases: np.ndarray, width: int) -> np.ndarray:
+    """Mask of the phrases that represent a window: those with the least hash
+    among the ``width`` phrases of some window."""
+    if len(phrases) < width:
+        return np.zeros(len(phrases), bool)
+    least = _running(np.minimum, phrases, width)
+    return _running(np.maximum, np.pad(least, width - 1), width) == phrases
 
 
-def _covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
-    """Mask over n places that runs of ``width`` from the given starts cover."""
+def _covered(starts: np.ndarray, stops: np.ndarray, n: int) -> np.ndarray:
+    """Mask over n places that lie in one of the given ranges."""
     edge = np.zeros(n + 1, np.int64)
     np.add.at(edge, starts, 1)
-    np.add.at(edge, np.minimum(starts + width, n), -1)
+    np.add.at(edge, stops, -1)
     return np.cumsum(edge[:-1]) > 0
 
 
-def _located(automaton: ahocorasick.Automaton, words: list[bytes], window: int, phrase: int) -> np.ndarray:
-    """Starts of the windows that hold an occurrence of a recurring phrase."""
+def _occurrences(automaton: ahocorasick.Automaton, words: list[bytes], phrase: int) -> np.ndarray:
+    """Word places at which a recurring phrase starts."""
     ends = np.cumsum([len(w) + 1 for w in words])
     text = b" %b " % b" ".join(words)
     # one character per byte, so that places in the string are places in the text
     hits = np.fromiter((at for at, _ in automaton.iter(text.decode("latin-1"))), np.int64)
-    if not len(hits):
-        return hits
-    last = np.searchsorted(ends, hits)  # a hit ends with the blank after the phrase's last word
-    first = np.maximum(last + 1 - window, 0)
-    windows = len(words) - window + 1
-    edge = np.zeros(windows + 1, np.int64)
-    np.add.at(edge, np.minimum(first, windows), 1)
-    np.add.at(edge, np.minimum(last - phrase + 2, windows), -1)
-    return np.flatnonzero(np.cumsum(edge[:-1]) > 0)
+    return np.searchsorted(ends, hits) + 1 - phrase  # a hit ends with the blank after the phrase's last word
+
+
+def _spans(hashes: np.ndarray, found: np.ndarray, window: int, phrase: int) -> np.ndarray:
+    """Runs of windows that one recurring phrase represents, a column each:
+    hash of the phrase, hash of the whole span, first window, windows."""
+    phrases, windows = run_hashes(hashes, phrase), run_hashes(hashes, window)
+    chosen = np.arange(len(windows)) + np.lib.stride_tricks.sliding_window_view(phrases, window - phrase + 1).argmin(axis=1)
+    starts = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+    n = np.diff(np.r_[starts, len(chosen)])
+    # the first and the last window overlap, so together they tell every word
+    spans = mixed([windows[starts], windows[starts + n - 1], n.astype(np.uint64)])
+    rows = np.stack([phrases[chosen[starts]].view(np.int64), spans.view(np.int64), starts, n])
+    return rows[:, found[chosen[starts]]]
 
 
 def repeated_passages(
@@ -94,6 +100,10 @@ def repeated_passages(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
+    def representatives(words: list[bytes]) -> np.ndarray:
+        phrases = run_hashes(word_hashes(words), phrase)
+        return np.unique(phrases[chosen_phrases(phrases, window - phrase + 1)]).view(np.int64) if len(words) >= window else phrases[:0].view(np.int64)
+
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             split = [x.split() for x in text_bytes(batch, "text")]
@@ -102,12 +112,12 @@ def repeated_passages(
                     batch.column("id"),
                     pa.array(map(len, split), pa.int64()),
                     pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in split]),
-                    pa.array([chosen_phrases(w, window, phrase) for w in split], pa.list_(pa.binary())),
+                    pa.array([representatives(w) for w in split], pa.list_(pa.int64())),
                 ],
                 names=["id", "n_words", "sha", "phrases"],
             )
 
-    seen = settle(rows.mapInArrow(summary, f"id {id_type}, n_words long, sha string, phrases array<binary>"), "repeats")
+    seen = settle(rows.mapInArrow(summary, f"id {id_type}, n_words long, sha string, phrases array<long>"), "repeats")
     shards = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes))
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
 
@@ -124,51 +134,70 @@ def repeated_passages(
     )
     # a copied document joins its shard's list, so that its text is passed over
     wanted = recurring.select("shard", "phrase", F.lit(None).cast(id_type).alias("copy")).union(
-        copies.select(shard, F.lit(None).cast("binary"), F.col("id"))
+        copies.select(shard, F.lit(None).cast("long"), F.col("id"))
     )
 
     def locate(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for x in wanted.column("phrase").drop_null().to_pylist():
-            automaton.add_word(f" {x.decode('latin-1')} ")
-        automaton.make_automaton()
         copied = set(wanted.column("copy").drop_null().to_pylist())
-        ids, kept, starts, hashes = [], [], [], []
+        recurring = np.sort(wanted.column("phrase").drop_null().to_numpy())
+        automaton, documents = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), {}
         for i, text in zip(texts.column("id").to_pylist(), text_bytes(texts, "text"), strict=True):
-            words = text.split()
-            if i is None or i in copied or len(words) < window or not len(automaton):
+            if i is None or i in copied or not len(recurring) or len(words := text.split()) < window:
                 continue
-            found = _located(automaton, words, window, phrase)
-            if len(found):
+            phrases = run_hashes(word_hashes(words), phrase)
+            places = np.flatnonzero(chosen_phrases(phrases, window - phrase + 1))
+            own = phrases[places].view(np.int64)
+            for at in places[recurring[np.minimum(np.searchsorted(recurring, own), len(recurring) - 1)] == own].tolist():
+                automaton.add_word((b" %b " % b" ".join(words[at : at + phrase])).decode("latin-1"))
+            documents[i, text] = None  # a repeated row counts once
+        automaton.make_automaton()
+        ids, kept, spans = [], [], [np.empty((4, 0), np.int64)]
+        for i, text in documents if len(automaton) else ():
+            words = text.split()
+            found = np.zeros(len(words), bool)
+            found[_occurrences(automaton, words, phrase)] = True
+            if found.any() and (own := _spans(word_hashes(words), found, window, phrase)).size:
                 ids.append(i)
                 kept.append(b" ".join(words))
-                starts.append(found.astype(np.int32))
-                hashes.append(run_hashes(word_hashes(words), window)[found].view(np.int64))
+                spans.append(own)
+        columns = np.concatenate(spans, axis=1)
+        offsets = np.cumsum([x.shape[1] for x in spans]).astype(np.int32)
+        runs = pa.StructArray.from_arrays([pa.array(x) for x in columns], names=["phrase", "span", "start", "n"])
         return pa.table(
-            [
-                pa.array(ids, texts.schema.field("id").type),
-                pa.array(kept, pa.binary()).cast(pa.string()),
-                pa.array(starts, pa.list_(pa.int32())),
-                pa.array(hashes, pa.list_(pa.int64())),
-            ],
-            names=["id", "text", "starts", "hashes"],
+            [pa.array(ids, texts.schema.field("id").type), pa.array(kept, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(offsets, runs)], names=["id", "text", "spans"]
         )
 
     located = settle(
         rows.select(shard, "id", "text").groupBy("shard").cogroup(wanted.groupBy("shard"))
-        .applyInArrow(locate, f"id {id_type}, text string, starts array<int>, hashes array<long>"),
+        .applyInArrow(locate, f"id {id_type}, text string, spans array<struct<phrase:long,span:long,start:long,n:long>>"),
         "repeats",
     )
-    windows = located.select("id", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("id", "w.starts", "w.hashes")
-    owned = windows.groupBy("hashes").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-    removed = windows.join(owned, "hashes").where("id > owner").groupBy("id").agg(F.collect_set("starts").alias("removed"))  # one document's windows
+    spans = located.select("id", F.inline("spans"))
+    marked = spans.join(spans.groupBy("span").agg(F.min("id").alias("owner")), "span")
+    varied = spans.groupBy("phrase").agg(F.min("span").alias("a"), F.max("span").alias("b")).where("a != b")
+    runs = F.collect_list(F.struct("start", "n")).alias("runs")  # of one document
+    texts = located.select("id", "text")
+    open_spans = marked.where("id = owner").join(varied, "phrase", "left_semi").groupBy("id").agg(runs)
+
+    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text, own in zip(batch.column("id"), text_bytes(batch, "text"), batch.column("runs").to_pylist(), strict=True):
+                windows = run_hashes(word_hashes(text.split()), window).view(np.int64)
+                starts = np.unique(np.concatenate([np.arange(x["start"], x["start"] + x["n"]) for x in own]))
+                yield pa.RecordBatch.from_arrays([pa.repeat(i, len(starts)), pa.array(starts), pa.array(windows[starts])], names=["id", "start", "window"])
+
+    windows = settle(texts.join(open_spans, "id").mapInArrow(single_windows, f"id {id_type}, start long, window long"), "repeats")
+    owned = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
+    single = windows.join(owned, "window").where("id > owner").select("id", "start", F.lit(1).cast("long").alias("n"))
+    removed = marked.where("id > owner").select("id", "start", "n").union(single).groupBy("id").agg(runs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, starts in zip(text_bytes(batch, "text"), batch.column("removed").to_pylist(), strict=True):
+            for text, own in zip(text_bytes(batch, "text"), batch.column("runs").to_pylist(), strict=True):
                 words = text.split()
-                gone = _covered(np.array(starts, np.int64), window, len(words))
+                starts, n = np.array([(x["start"], x["n"]) for x in own]).T
+                gone = _covered(starts, starts + n - 1 + window, len(words))
                 kept = b" ".join([w for w, x in zip(words, gone.tolist(), strict=True) if not x])
                 out.append((hashlib.sha256(b" ".join(words)).hexdigest(), int(gone.sum()), kept, hashlib.sha256(kept).hexdigest()))
             sha, n, kept, new_sha = zip(*out, strict=True) if out else ((), (), (), ())
@@ -177,7 +206,7 @@ def repeated_passages(
                 names=["id", "sha", "n_removed", "kept_text", "kept_sha256"],
             )
 
-    changed = located.select("id", "text").distinct().join(removed, "id").mapInArrow(cut, f"id {id_type}, sha string, n_removed long, kept_text string, kept_sha256 string")
+    changed = texts.join(removed, "id").mapInArrow(cut, f"id {id_type}, sha string, n_removed long, kept_text string, kept_sha256 string")
     emptied = copies.select("id", "sha", F.lit(None).cast("long"), F.lit(""), F.lit(hashlib.sha256(b"").hexdigest()))
     return seen.drop("phrases").join(changed.union(emptied), ["id", "sha"], "left").select(
         F.col("id").alias(id_col),
