@@ -173,8 +173,9 @@ def repeated_passages(
         "repeats",
     )
     spans = located.select("id", F.inline("spans"))
-    marked = spans.join(spans.groupBy("span").agg(F.min("id").alias("owner")), "span")
-    varied = spans.groupBy("phrase").agg(F.min("span").alias("a"), F.max("span").alias("b")).where("a != b")
+    # sums are written before they are joined: a join of two plain shuffles can split a passage that very many documents share
+    marked = spans.join(settle(spans.groupBy("span").agg(F.min("id").alias("owner")), "repeats"), "span")
+    varied = settle(spans.groupBy("phrase").agg(F.min("span").alias("a"), F.max("span").alias("b")).where("a != b"), "repeats")
     runs = F.collect_list(F.struct("start", "n")).alias("runs")  # of one document
     texts = located.select("id", "text")
     open_spans = marked.where("id = owner").join(varied, "phrase", "left_semi").groupBy("id").agg(runs)
@@ -187,7 +188,7 @@ def repeated_passages(
                 yield pa.RecordBatch.from_arrays([pa.repeat(i, len(starts)), pa.array(starts), pa.array(windows[starts])], names=["id", "start", "window"])
 
     windows = settle(texts.join(open_spans, "id").mapInArrow(single_windows, f"id {id_type}, start long, window long"), "repeats")
-    owned = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
+    owned = settle(windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last"), "repeats")
     single = windows.join(owned, "window").where("id > owner").select("id", "start", F.lit(1).cast("long").alias("n"))
     removed = marked.where("id > owner").select("id", "start", "n").union(single).groupBy("id").agg(runs)
 
