@@ -573,7 +573,7 @@ def overlap_pairs(
         term, and an intersection test, once: in the slab holding the left
         end of the shared range;
     (3) containment without edge contact is caught by testing one vertex
-        of each feature against the zones;
+        of each part of a feature against the zones, however small it is;
     (4) one aggregation per pair (partial before the shuffle)."""
     f = (
         features.select(F.col(fkey).alias("fk"), F.col(kind).alias("gkind"), F.col(coords).alias("coords"))
@@ -619,11 +619,10 @@ def overlap_pairs(
     terms = ep.select("fk", "zk", _area_term(lo, hi).alias("t"), _segments_intersect().alias("hit"))
     edge_rows = terms.select("fk", "zk", "t", "hit", F.lit(False).alias("vin"))
 
-    # (3) points, and lines without edge contact, meet a zone through one
-    # of their vertices; a polygon inside a zone (or around it) without edge
-    # contact shows up as a positive shared area instead.
-    first = f.where(F.col("gkind") != "polygon").select(
-        "fk", F.col("coords")[0][0][0][0].alias("vx"), F.col("coords")[0][0][0][1].alias("vy")
+    # (3) without edge contact, a part of a feature lies inside a zone if one
+    # of its vertices does; a zone inside a feature shows up as a shared area.
+    first = f.select("fk", F.explode(F.transform("coords", lambda part: part[0][0])).alias("v")).select(
+        "fk", F.col("v")[0].alias("vx"), F.col("v")[1].alias("vy")
     )
     vin = locate_points(first, zs.point_index(), "vx", "vy", boundary="include", zone_col="zk")
     vin_rows = vin.select("fk", "zk", F.lit(0.0).alias("t"), F.lit(False).alias("hit"), F.lit(True).alias("vin"))
@@ -632,14 +631,13 @@ def overlap_pairs(
         F.sum("t").alias("area2"), F.max("hit").alias("hit"), F.max("vin").alias("vin")
     )
     # The areas of both shapes bound the floating-point noise of the sum.
-    # Without edge contact or a shared vertex, two shapes meet only when
-    # one contains a whole part of the other, an area far above that floor.
+    # Below it, only a part known to lie inside the zone has a shared area.
     fa = f.select("fk", shape_area_km2().alias("fa"))
     za = z.select("zk", polygon_area_km2().alias("za"))
     res = agg.join(fa, "fk").join(F.broadcast(za), "zk")
     raw_area = -F.col("area2") / 2.0
     floor = F.lit(1e-9) * (F.col("fa") + F.col("za"))
-    area = F.when(raw_area > floor, raw_area).otherwise(F.lit(0.0))
+    area = F.when((raw_area > floor) | (F.col("vin") & ~F.col("hit") & (raw_area > 0)), raw_area).otherwise(F.lit(0.0))
     keep = F.col("hit") | F.col("vin") | (area > 0)
     return res.where(keep).select(F.col("fk").alias(fkey), F.col("zk").alias(zkey), area.alias("overlap_km2"))
 

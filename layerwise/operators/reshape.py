@@ -44,12 +44,16 @@ def pivot_values(
     then_c = then_value if isinstance(then_value, Column) else (F.col(then_value) if isinstance(then_value, str) else F.lit(then_value))
     else_c = else_value if isinstance(else_value, Column) else F.lit(else_value)
     fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "avg": F.avg}[agg]
+    over_distinct = {
+        "sum": F.sum_distinct, "count": F.count_distinct, "max": F.max, "min": F.min,
+        "avg": lambda c: F.try_divide(F.sum_distinct(c), F.count_distinct(c)),
+    }
     exprs = []
     for i, v in enumerate(values):
         case = F.when(ops[cmp](F.col(col), F.lit(v)), then_c).otherwise(else_c)
         name = aliases[i] if aliases else f"{prefix}{v}{suffix}"
         if distinct:
-            exprs.append((F.count_distinct(case) if agg == "count" else fn(F.count_distinct(case))).alias(name))
+            exprs.append(over_distinct[agg](case).alias(name))
         else:
             exprs.append(fn(case).alias(name))
     return df.groupBy(*by).agg(*exprs)

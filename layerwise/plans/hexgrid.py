@@ -66,15 +66,10 @@ def province_hex_cover(staged_wards: DataFrame, size: float = CELL_SIZE_DEG) ->
     )
     zs = G.prepare_zones(zones, "ma_xa")
     iv = G.row_intervals(zs, rows.select("y")).join(F.broadcast(rows), "y")
-    cells = iv.select(
-        "zk", "vk", "y", "j",
-        F.explode(
-            F.sequence(
-                (F.floor(F.col("xa") / size - F.col("j") / 2) + 1).cast("bigint"),
-                (F.ceil(F.col("xb") / size - F.col("j") / 2) - 1).cast("bigint"),
-            )
-        ).alias("i"),
-    ).where(F.col("i").isNotNull())
+    first = (F.floor(F.col("xa") / size - F.col("j") / 2) + 1).cast("bigint")
+    last = (F.ceil(F.col("xb") / size - F.col("j") / 2) - 1).cast("bigint")
+    # an interval between two centres holds none; sequence() would count down there
+    cells = iv.select("zk", "vk", "y", "j", F.explode(F.when(first <= last, F.sequence(first, last))).alias("i"))
     cells = cells.withColumn("x", F.lit(size) * (F.col("i") + F.col("j") / 2))
     bd = G.row_boundary(zs, rows.select("y")).select(
         "vk", F.col("y").alias("__by"), F.col("xa").alias("__ba"), F.col("xb").alias("__bb")

@@ -79,9 +79,17 @@ def country_zones(divisions: DataFrame, country: str = COUNTRY) -> G.ZoneSet:
 
 
 def ward_zone_set(dim_ward_df: DataFrame) -> G.ZoneSet:
-    """Ward shapes (one per ward code) prepared for point location and overlaps."""
-    zones = G.with_shape(dim_ward_df.select("ma_xa", "geometry_wkt"), "geometry_wkt").dropDuplicates(["ma_xa"])
-    return G.prepare_zones(zones, "ma_xa")
+    """All distinct ward shapes prepared for overlaps; a ward code can have several."""
+    shapes = dim_ward_df.select("ma_xa", "geometry_wkt").distinct()
+    keyed = shapes.withColumn("ward_shape", F.concat_ws("/", "ma_xa", F.md5("geometry_wkt")))
+    return G.prepare_zones(G.with_shape(keyed, "geometry_wkt"), "ward_shape")
+
+
+def _ward_overlaps(features: DataFrame, wards: G.ZoneSet) -> DataFrame:
+    """(id, ma_xa, overlap_km2) of features and wards, summed over a ward's shapes."""
+    pairs = G.overlap_pairs(features, wards, "id", "ward_shape")
+    code = F.substring_index("ward_shape", "/", 1)
+    return pairs.groupBy("id", code.alias("ma_xa")).agg(F.sum("overlap_km2").alias("overlap_km2"))
 
 
 def places_ingest(places: DataFrame, divisions: DataFrame, country: G.ZoneSet | None = None) -> DataFrame:
@@ -96,10 +104,11 @@ def places_ingest(places: DataFrame, divisions: DataFrame, country: G.ZoneSet |
 
 def _inside_country(features: DataFrame, divisions: DataFrame, country: G.ZoneSet | None = None) -> DataFrame:
     """Rows whose shape intersects the country boundary (touching counts),
-    tested once per distinct shape text."""
-    shapes = G.with_shape(features.select("geometry_wkt").distinct(), "geometry_wkt")
-    hit = G.overlap_pairs(shapes, country or country_zones(divisions), "geometry_wkt", "zone")
-    return features.join(hit.select("geometry_wkt").distinct(), "geometry_wkt", "left_semi")
+    tested once per distinct shape text; pairs carry the text's hash."""
+    keyed = features.withColumn("shape_hash", F.sha2("geometry_wkt", 256))
+    shapes = G.with_shape(keyed.groupBy("shape_hash").agg(F.first("geometry_wkt").alias("geometry_wkt")), "geometry_wkt")
+    hit = G.overlap_pairs(shapes, country or country_zones(divisions), "shape_hash", "zone")
+    return keyed.join(hit.select("shape_hash").distinct(), "shape_hash", "left_semi").select(*features.columns)
 
 
 def land_ingest(land: DataFrame, divisions: DataFrame, country: G.ZoneSet | None = None) -> DataFrame:
@@ -194,7 +203,7 @@ def fact_land_feature(
     latest = latest_per_key(staged_land, ["id"])
     with_class = latest.join(F.broadcast(classes), ["subtype", "class"], "inner")
     feats = G.with_shape(with_class, "geometry_wkt")
-    pairs = G.overlap_pairs(feats, wards or ward_zone_set(dim_ward_df), "id", "ma_xa")
+    pairs = _ward_overlaps(feats, wards or ward_zone_set(dim_ward_df))
     keys = dim_ward_df.select("ma_xa", "sk_ward").distinct()
     d = dates.select(F.col("sk_date").alias("sk_date_ingested"), F.col("date").alias("__d"))
     base = feats.select(
@@ -218,7 +227,7 @@ def dim_division_area(staged_divisions: DataFrame, dim_ward_df: DataFrame, wards
     ward code); divisions meeting no ward drop out."""
     latest = latest_per_key(staged_divisions, ["id"])
     feats = G.with_shape(latest, "geometry_wkt")
-    pairs = G.overlap_pairs(feats, wards or ward_zone_set(dim_ward_df), "id", "ma_xa")
+    pairs = _ward_overlaps(feats, wards or ward_zone_set(dim_ward_df))
     best = pairs.groupBy("id").agg(
         F.min_by(F.struct("ma_xa", "overlap_km2"), F.struct(-F.col("overlap_km2"), F.col("ma_xa"))).alias("b")
     )

@@ -359,7 +359,9 @@ def taxi_daily_summary(fact: DataFrame) -> DataFrame:
     """Daily mart per (trip_date, taxi_type, landing year, month, day)."""
     sum_min = F.sum(_exact("trip_duration_minutes"))
     sum_dist = F.sum(_exact("trip_distance"))
-    speed = F.when(sum_min > 0, sum_dist / (sum_min / F.lit(60)))
+    # narrow enough that the quotient keeps its decimals and is rounded once
+    narrow = lambda c: c.cast("decimal(20,8)")
+    speed = F.when(sum_min > 0, narrow(sum_dist) * F.lit(60) / narrow(sum_min))
     return (
         fact.groupBy("trip_date", "taxi_type", "year", "month", "day")
         .agg(

@@ -120,7 +120,7 @@ def landcover_histogram(pixels: DataFrame, staged_wards: DataFrame) -> DataFrame
     totals = counts.groupBy("year", "ma_xa").agg(F.sum("pixel_count").alias("__total"))
     attrs = W.ward_attributes(staged_wards)
     out = counts.join(totals, ["year", "ma_xa"]).join(F.broadcast(attrs), "ma_xa")
-    pct = F.round(F.col("pixel_count").cast("decimal(38,6)") * F.lit(100) / F.col("__total").cast("decimal(38,6)"), 4)
+    pct = F.round(F.col("pixel_count").cast("decimal(15,0)") * F.lit(100) / F.col("__total").cast("decimal(15,0)"), 4)
     return out.select(
         "year", "ma_xa", "ten_xa", "ma_tinh", "ten_tinh", "class_code", "pixel_count",
         F.round(F.col("pixel_count").cast("decimal(38,6)") * F.lit(LANDCOVER_PIXEL_KM2).cast("decimal(10,4)"), 6).cast("double").alias("area_km2"),

@@ -126,3 +126,12 @@ def test_key_with_two_shapes_counts_a_point_once(spark):
     assert got == [(1, "A"), (2, "A"), (3, "B")]
     idx = G.build_point_index(zones, "zid")
     assert sorted((r.pid, r.zone_key) for r in G.locate_points(pts, idx, "x", "y").collect()) == got
+
+
+def test_tiny_polygon_inside_a_country_sized_zone(spark):
+    zones = shapes(spark, [("land", "POLYGON ((100 5, 110 5, 110 15, 100 15, 100 5), (104 9, 106 9, 106 11, 104 11, 104 9))")], "zid")
+    square = lambda x, y, d=0.0001: f"POLYGON (({x} {y}, {x + d} {y}, {x + d} {y + d}, {x} {y + d}, {x} {y}))"
+    feats = shapes(spark, [("pond", square(102, 7)), ("in_hole", square(105, 10)), ("outside", square(99, 7))]).withColumn("total", G.shape_area_km2())
+    found = {r.id: r.overlap_km2 for r in G.overlap_pairs(feats, zones, "id", "zid").collect()}
+    pond = feats.where("id = 'pond'").first().total
+    assert set(found) == {"pond"} and found["pond"] == pytest.approx(pond, rel=1e-3)

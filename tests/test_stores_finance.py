@@ -92,3 +92,17 @@ def test_delimited_strict_load(spark, scratch):
     with pytest.raises(Exception):
         load_delimited_strict(spark, f"{scratch}/bad", f"{scratch}/t", schema)
     assert spark.read.parquet(f"{scratch}/t").count() == 2
+
+
+def test_csv_batches_keep_outer_blanks(spark, scratch):
+    rows = [("  padded ", "A"), ("plain", " B")]
+    df = spark.createDataFrame(rows, "variable string, symbol string")
+    back = finance.export_stamped_csv(df, scratch, dt.datetime(2024, 1, 31, 18, 0, 5))
+    assert sorted((r.variable, r.symbol) for r in back.collect()) == sorted(rows)
+
+
+def test_scan_csv_day_reads_every_column(spark, scratch):
+    names = [f"c{i}" for i in range(300)]
+    storage.write_text_file(spark, f"{scratch}/202402/20240201/wide.csv", ",".join(names) + "\n" + ",".join(map(str, range(300))) + "\n")
+    row = finance.scan_csv_day(spark, scratch, dt.datetime(2024, 1, 31, 18, 0, 5)).first().asDict()
+    assert row == {n: float(i) for i, n in enumerate(names)}

@@ -16,8 +16,7 @@ RESP = (
 )
 
 
-def staged_one_ward(spark):
-    ring = [[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]
+def staged_one_ward(spark, ring=((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))):
     geo = json.dumps({"type": "MultiPolygon", "coordinates": [[ring]]})
     raw = spark.createDataFrame(
         [("w1", "Xã A", "Xã", 3, 1, "01", "Tỉnh A", None, None, None, None, 1.0, 1.0, 1.0, geo, "vn_gis/new_ward/2025-07-01/a")],
@@ -91,6 +90,20 @@ def test_hex_cover_of_one_ward(spark):
     assert len({r.hex_id for r in cover}) == expected
 
 
+def test_hex_cover_of_slanted_and_thin_wards(spark):
+    s, rs = hexgrid.CELL_SIZE_DEG, hexgrid.CELL_SIZE_DEG * math.sqrt(3) / 2
+    for ring in (((0, 0), (1, 0.31), (0.37, 0.9), (0, 0)), ((0.001, 0.0013), (0.9, 0.0017), (0.9, 0.0153), (0.001, 0.0013)), ((0.4001, 0), (0.4005, 0), (0.4005, 1), (0.4001, 1), (0.4001, 0))):
+        expected = set()
+        for jj in range(0, int(1 / rs) + 2):
+            for ii in range(-200, 400):
+                x, y = s * (ii + jj / 2), rs * jj
+                crossed = [a[0] + (y - a[1]) * (b[0] - a[0]) / (b[1] - a[1]) for a, b in zip(ring, ring[1:]) if (a[1] > y) != (b[1] > y)]
+                if sum(x < c for c in crossed) % 2:
+                    expected.add((round(y, 9), round(x, 9)))
+        cover = hexgrid.province_hex_cover(staged_one_ward(spark, ring)).collect()
+        assert {(round(r.center_lat, 9), round(r.center_lon, 9)) for r in cover} == expected
+
+
 def test_stream_restart_adds_no_duplicates(spark, scratch, data_dir):
     trips = spark.read.parquet(os.path.join(data_dir, "sf0.001", "taxi_trips.parquet"))
     days = sorted({r[0] for r in trips.select(F.to_date("fetched_at")).distinct().collect()})
