@@ -15,7 +15,8 @@ in a window whose words also start in a document of a smaller id is removed.
    different documents are settled as a whole: all but the first repeat.
    Single windows are compared, by a hash of their words, only for the first
    document of each span, and only where a phrase has spans that differ, as at
-   the ends of a shared passage.
+   the ends of a shared passage. A span or window that a document holds many
+   times is one row with a list of places.
 
 Documents with the very same words as one of a smaller id are settled before
 step 2: everything in them repeats.
@@ -39,6 +40,8 @@ WINDOW_WORDS = 50
 PHRASE_WORDS = 6
 SHARD_BYTES = 8 << 20
 
+SPAN = pa.struct({"phrase": pa.int64(), "span": pa.int64(), "n": pa.int64(), "starts": pa.list_(pa.int64())})
+
 
 def _running(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """Least or greatest value of every run of ``width`` values."""
@@ -75,17 +78,34 @@ def _occurrences(automaton: ahocorasick.Automaton, words: list[bytes], phrase: i
     return np.searchsorted(ends, hits) + 1 - phrase  # a hit ends with the blank after the phrase's last word
 
 
-def _spans(hashes: np.ndarray, found: np.ndarray, window: int, phrase: int) -> np.ndarray:
-    """Runs of windows that one recurring phrase represents, a column each:
-    hash of the phrase, hash of the whole span, first window, windows."""
+def _places(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """For every distinct hash of a document: the number of its first row, and
+    the list of its starts. What a document repeats within itself, such as a
+    line copied a thousand times, thus makes one row."""
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
+    return order[first], pa.ListArray.from_arrays(np.r_[first, len(hashes)].astype(np.int32), starts[order])
+
+
+def _spans(hashes: np.ndarray, found: np.ndarray, window: int, phrase: int) -> pa.StructArray:
+    """Distinct runs of windows that one recurring phrase represents: hash of
+    the phrase, hash of the whole span, windows in it, places it starts at."""
     phrases, windows = run_hashes(hashes, phrase), run_hashes(hashes, window)
     chosen = np.arange(len(windows)) + np.lib.stride_tricks.sliding_window_view(phrases, window - phrase + 1).argmin(axis=1)
     starts = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
     n = np.diff(np.r_[starts, len(chosen)])
     # the first and the last window overlap, so together they tell every word
     spans = mixed([windows[starts], windows[starts + n - 1], n.astype(np.uint64)])
-    rows = np.stack([phrases[chosen[starts]].view(np.int64), spans.view(np.int64), starts, n])
-    return rows[:, found[chosen[starts]]]
+    recurs = found[chosen[starts]]
+    columns = [x[recurs] for x in (phrases[chosen[starts]].view(np.int64), spans.view(np.int64), n)]
+    rows, places = _places(columns[1], starts[recurs])
+    return pa.StructArray.from_arrays([*(pa.array(x[rows]) for x in columns), places], fields=list(SPAN))
+
+
+def _starts(runs: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of all runs of a document."""
+    return np.concatenate([x["starts"] for x in runs]), np.repeat([x["n"] for x in runs], [len(x["starts"]) for x in runs])
 
 
 def repeated_passages(
@@ -151,32 +171,30 @@ def repeated_passages(
                 automaton.add_word((b" %b " % b" ".join(words[at : at + phrase])).decode("latin-1"))
             documents[i, text] = None  # a repeated row counts once
         automaton.make_automaton()
-        ids, kept, spans = [], [], [np.empty((4, 0), np.int64)]
+        ids, kept, spans = [], [], [pa.array([], SPAN)]
         for i, text in documents if len(automaton) else ():
             words = text.split()
             found = np.zeros(len(words), bool)
             found[_occurrences(automaton, words, phrase)] = True
-            if found.any() and (own := _spans(word_hashes(words), found, window, phrase)).size:
+            if found.any() and len(own := _spans(word_hashes(words), found, window, phrase)):
                 ids.append(i)
                 kept.append(b" ".join(words))
                 spans.append(own)
-        columns = np.concatenate(spans, axis=1)
-        offsets = np.cumsum([x.shape[1] for x in spans]).astype(np.int32)
-        runs = pa.StructArray.from_arrays([pa.array(x) for x in columns], names=["phrase", "span", "start", "n"])
+        runs = pa.ListArray.from_arrays(np.cumsum([len(x) for x in spans]).astype(np.int32), pa.concat_arrays(spans))
         return pa.table(
-            [pa.array(ids, texts.schema.field("id").type), pa.array(kept, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(offsets, runs)], names=["id", "text", "spans"]
+            [pa.array(ids, texts.schema.field("id").type), pa.array(kept, pa.binary()).cast(pa.string()), runs], names=["id", "text", "spans"]
         )
 
     located = settle(
         rows.select(shard, "id", "text").groupBy("shard").cogroup(wanted.groupBy("shard"))
-        .applyInArrow(locate, f"id {id_type}, text string, spans array<struct<phrase:long,span:long,start:long,n:long>>"),
+        .applyInArrow(locate, f"id {id_type}, text string, spans array<struct<phrase:long,span:long,n:long,starts:array<long>>>"),
         "repeats",
     )
     spans = located.select("id", F.inline("spans"))
     # sums are written before they are joined: a join of two plain shuffles can split a passage that very many documents share
     marked = spans.join(settle(spans.groupBy("span").agg(F.min("id").alias("owner")), "repeats"), "span")
     varied = settle(spans.groupBy("phrase").agg(F.min("span").alias("a"), F.max("span").alias("b")).where("a != b"), "repeats")
-    runs = F.collect_list(F.struct("start", "n")).alias("runs")  # of one document
+    runs = F.collect_list(F.struct("starts", "n")).alias("runs")  # of one document
     texts = located.select("id", "text")
     open_spans = marked.where("id = owner").join(varied, "phrase", "left_semi").groupBy("id").agg(runs)
 
@@ -184,20 +202,22 @@ def repeated_passages(
         for batch in batches:
             for i, text, own in zip(batch.column("id"), text_bytes(batch, "text"), batch.column("runs").to_pylist(), strict=True):
                 windows = run_hashes(word_hashes(text.split()), window).view(np.int64)
-                starts = np.unique(np.concatenate([np.arange(x["start"], x["start"] + x["n"]) for x in own]))
-                yield pa.RecordBatch.from_arrays([pa.repeat(i, len(starts)), pa.array(starts), pa.array(windows[starts])], names=["id", "start", "window"])
+                starts, n = _starts(own)
+                starts = np.flatnonzero(_covered(starts, starts + n, len(windows)))
+                rows, places = _places(windows[starts], starts)
+                yield pa.RecordBatch.from_arrays([pa.repeat(i, len(rows)), pa.array(windows[starts[rows]]), places], names=["id", "window", "starts"])
 
-    windows = settle(texts.join(open_spans, "id").mapInArrow(single_windows, f"id {id_type}, start long, window long"), "repeats")
+    windows = settle(texts.join(open_spans, "id").mapInArrow(single_windows, f"id {id_type}, window long, starts array<long>"), "repeats")
     owned = settle(windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last"), "repeats")
-    single = windows.join(owned, "window").where("id > owner").select("id", "start", F.lit(1).cast("long").alias("n"))
-    removed = marked.where("id > owner").select("id", "start", "n").union(single).groupBy("id").agg(runs)
+    single = windows.join(owned, "window").where("id > owner").select("id", F.lit(1).cast("long").alias("n"), "starts")
+    removed = marked.where("id > owner").select("id", "n", "starts").union(single).groupBy("id").agg(runs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, own in zip(text_bytes(batch, "text"), batch.column("runs").to_pylist(), strict=True):
                 words = text.split()
-                starts, n = np.array([(x["start"], x["n"]) for x in own]).T
+                starts, n = _starts(own)
                 gone = _covered(starts, starts + n - 1 + window, len(words))
                 kept = b" ".join([w for w, x in zip(words, gone.tolist(), strict=True) if not x])
                 out.append((hashlib.sha256(b" ".join(words)).hexdigest(), int(gone.sum()), kept, hashlib.sha256(kept).hexdigest()))

@@ -26,7 +26,8 @@ def near_copies():
     changed = [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in (3, 50, 390)]
     passage = long_text(2, 60)
     carriers = [f"{long_text(10 + i, 30)} {passage}\n{long_text(20 + i, 30)}" for i in range(4)]
-    return [base, base, base.replace(" ", "  "), *changed, *carriers, passage, long_text(3, 49), long_text(3, 49), long_text(4, 50), long_text(4, 50)]
+    lines = [f"{long_text(30 + i, 20)}\n" + "the same line of seven words again\n" * 40 + long_text(40 + i, 20) for i in range(3)]
+    return [base, base, base.replace(" ", "  "), *changed, *carriers, *lines, passage, long_text(3, 49), long_text(3, 49), long_text(4, 50), long_text(4, 50)]
 
 
 def counts(text):
