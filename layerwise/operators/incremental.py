@@ -79,6 +79,16 @@ def upsert_delete_insert(target: DataFrame | None, batch: DataFrame, keys: Seque
     return kept.unionByName(batch, allowMissingColumns=True)
 
 
+def replace_entities(target: DataFrame | None, batch: DataFrame, read: DataFrame, key: str, read_key: str) -> DataFrame:
+    """Delete all target rows of the entities that a run has read, then insert
+    what it made of them. An entity that now yields fewer rows, or none, leaves
+    no stale ones behind."""
+    if target is None:
+        return batch
+    gone = read.select(F.col(read_key).alias("__read")).distinct()
+    return target.join(gone, F.col(key) == F.col("__read"), "left_anti").unionByName(batch)
+
+
 def sync_columns(target: DataFrame, batch_schema: T.StructType) -> DataFrame:
     """Make the target follow a batch's columns: new ones are NULL on old
     rows, removed ones are dropped, types follow the batch (cast)."""

@@ -21,6 +21,7 @@ from layerwise.functions.scalar import haversine_distance, surrogate_key, url_ho
 from layerwise.operators import geometry as G
 from layerwise.operators.calendar import dim_date
 from layerwise.operators.cleaning import blank_to_null
+from layerwise.operators.incremental import max_value, replace_entities, scan_since_partition
 from layerwise.operators.quality import (
     check_cardinality_equality,
     check_contract,
@@ -222,6 +223,33 @@ def fact_land_feature(
     )
 
 
+def fetched_since(staged: DataFrame, fact: DataFrame | None, dates: DataFrame) -> DataFrame:
+    """Staged rows fetched on or after the newest ingestion date of a fact."""
+    if fact is None:
+        return staged
+    days = dates.select(F.col("sk_date").alias("sk_date_ingested"), "date")
+    newest = max_value(fact.select("sk_date_ingested").distinct().join(days, "sk_date_ingested"), "date")
+    return staged if newest is None else scan_since_partition(staged, (newest.year, newest.month, newest.day))
+
+
+def load_fact_place(
+    staged_places: DataFrame, target: DataFrame | None, dim_ward_df: DataFrame, categories: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """One incremental run of the place fact: places fetched since its newest
+    ingestion date replace their earlier versions."""
+    new = fetched_since(staged_places, target, dates)
+    return replace_entities(target, fact_place(new, dim_ward_df, categories, dates), new, "place_id", "id")
+
+
+def load_fact_land_feature(
+    staged_land: DataFrame, target: DataFrame | None, dim_ward_df: DataFrame, classes: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """One incremental run of the land fact; a reshaped feature loses the
+    wards that it no longer meets."""
+    new = fetched_since(staged_land, target, dates)
+    return replace_entities(target, fact_land_feature(new, dim_ward_df, classes, dates), new, "land_feature_id", "id")
+
+
 def dim_division_area(staged_divisions: DataFrame, dim_ward_df: DataFrame, wards: G.ZoneSet | None = None) -> DataFrame:
     """Each division with the ward it overlaps most (ties to the smaller
     ward code); divisions meeting no ward drop out."""

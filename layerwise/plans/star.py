@@ -217,7 +217,9 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str) -> DataFrame
     """Build every layer from the source folder in dependency order, writing
     each model as a table under ``<warehouse>/<layer>/<model>`` and reading
     the layers above it from what was written (which also cuts lineage),
-    then run the schema tests. Returns one row per model with its row count,
+    then run the schema tests. Over a warehouse built before, trips, daily
+    weather, zonal statistics and the facts load only what is new since their
+    latest day; the other models are replaced. Returns one row per model with its row count,
     followed by the failing schema tests."""
     written: dict[tuple[str, str], DataFrame] = {}
 
@@ -227,6 +229,13 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str) -> DataFrame
         written[(layer, model)] = storage.read_table(spark, path)
         return written[(layer, model)]
 
+    def add(layer: str, model: str, source: DataFrame, time_col: str, keys: list[str], build) -> DataFrame:
+        written[(layer, model)] = storage.load_since(source, f"{warehouse}/{layer}/{model}", time_col, keys, build)
+        return written[(layer, model)]
+
+    def current(layer: str, model: str) -> DataFrame | None:
+        return storage.read_table(spark, f"{warehouse}/{layer}/{model}")
+
     raw_w = read_source(spark, root, "ward_features")
     new_raw = put("raw", "new_ward", raw_w.where(F.col("_filename").startswith(W.NEW_WARD_PREFIX)))
     old_raw = put("raw", "old_ward", raw_w.where(F.col("_filename").startswith(W.OLD_WARD_PREFIX)))
@@ -238,12 +247,14 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str) -> DataFrame
     stg_div = M.divisions_ingest(divisions_src)
     M.assert_divisions(stg_div)
     stg_div = put("stg", "divisions", stg_div)
-    stg_trips = put("stg", "trips", taxi.stage_trips(taxi.raw_trips(taxi.landed_trip_rows(read_source(spark, root, "taxi_trips")))))
-    stg_weather = put("stg", "daily_weather", weather.stage_daily_weather(
-        weather.expand_daily_weather(read_source(spark, root, "weather_responses"), stg_new)))
-    ndvi = put("stg", "ndvi", Z.stage_ndvi(Z.ndvi_zonal_stats(read_source(spark, root, "ndvi_pixels"), stg_new)))
-    era5 = put("stg", "era5_weather", Z.stage_era5(Z.era5_zonal_weather(
-        read_source(spark, root, "era5_pixels"), stg_div, Z.ERA5_START, Z.ERA5_END, Z.AS_OF)))
+    raw_trips = taxi.raw_trips(taxi.landed_trip_rows(read_source(spark, root, "taxi_trips")))
+    stg_trips = add("stg", "trips", raw_trips, "pickup_datetime", taxi.STAGE_KEYS, taxi.stage_trips)
+    days = weather.expand_daily_weather(read_source(spark, root, "weather_responses"), stg_new)
+    add("stg", "daily_weather", days, "date", ["date", "ma_xa"], weather.stage_daily_weather)
+    ndvi = add("stg", "ndvi", read_source(spark, root, "ndvi_pixels"), "image_date", ["image_date", "ma_xa"],
+               lambda pixels: Z.stage_ndvi(Z.ndvi_zonal_stats(pixels, stg_new)))
+    zonal_weather = Z.era5_zonal_weather(read_source(spark, root, "era5_pixels"), stg_div, Z.ERA5_START, Z.ERA5_END, Z.AS_OF)
+    era5 = add("stg", "era5_weather", zonal_weather, "observation_date", ["observation_date", "location_id"], Z.stage_era5)
     put("stg", "landcover", Z.landcover_histogram(read_source(spark, root, "landcover_pixels"), stg_new))
     dd = put("bdh", "dim_date", dim_date(spark))
     dm = put("bdh", "dim_month", dim_month(spark))
@@ -252,11 +263,11 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str) -> DataFrame
     dc = put("bdh", "dim_place_category", M.dim_place_category(stg_places))
     dl = put("bdh", "dim_land_class", M.dim_land_class(stg_land))
     dda = put("bdh", "dim_division_area", M.dim_division_area(stg_div, dw))
-    ft = put("bdh", "trips", taxi.trip_fact(stg_trips))
-    fp = put("bdh", "fact_place", M.fact_place(stg_places, dw, dc, dd))
-    fl = put("bdh", "fact_land_feature", M.fact_land_feature(stg_land, dw, dl, dd))
-    fn = put("bdh", "fact_ndvi", Z.fact_ndvi(ndvi, dw, dd))
-    fe = put("bdh", "fact_era5_weather", Z.fact_era5_weather(era5, dda, dd))
+    ft = add("bdh", "trips", stg_trips, "pickup_datetime", ["trip_id"], taxi.trip_fact)
+    fp = put("bdh", "fact_place", M.load_fact_place(stg_places, current("bdh", "fact_place"), dw, dc, dd))
+    fl = put("bdh", "fact_land_feature", M.load_fact_land_feature(stg_land, current("bdh", "fact_land_feature"), dw, dl, dd))
+    fn = add("bdh", "fact_ndvi", ndvi, "image_date", ["sk_ndvi"], lambda rows: Z.fact_ndvi(rows, dw, dd))
+    fe = add("bdh", "fact_era5_weather", era5, "observation_date", ["sk_era5_weather"], lambda rows: Z.fact_era5_weather(rows, dda, dd))
     put("adl", "daily_summary", taxi.taxi_daily_summary(ft))
     put("adl", "zone_stats", taxi.taxi_zone_stats(ft))
     put("adl", "ward_scorecard", ward_scorecard(dw, fe, fp, fl, dt.date(2024, 1, 1), dt.date(2024, 12, 31)))

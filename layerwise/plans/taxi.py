@@ -294,13 +294,6 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_staged_trips(raw: DataFrame, target: DataFrame | None) -> DataFrame:
-    """Incremental staged load: raw rows with pickup at or after the target's
-    largest pickup, delete+insert on (vendor, pickup, both zones)."""
-    batch = stage_trips(inc.filter_since_max(raw, target, "pickup_datetime"))
-    return inc.upsert_delete_insert(target, batch, STAGE_KEYS)
-
-
 # ---------------------------------------------------------------- conformed
 
 
@@ -331,13 +324,6 @@ def trip_fact(staged: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
-def load_trip_fact(staged: DataFrame, target: DataFrame | None) -> DataFrame:
-    """Incremental fact load: staged rows with pickup at or after the fact's
-    largest pickup, delete+insert on trip_id."""
-    batch = trip_fact(inc.filter_since_max(staged, target, "pickup_datetime"))
-    return inc.upsert_delete_insert(target, batch, ["trip_id"])
-
-
 def trip_fact_from_source(trips: DataFrame) -> DataFrame:
     """The trip fact of a full build from downloaded trips, as one lazy plan:
     landing, raw, staged and conformed layers fused by Catalyst."""

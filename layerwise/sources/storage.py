@@ -13,8 +13,15 @@ next version and readers take the highest complete one (marked by Spark's
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from layerwise.operators import incremental as inc
+
+#: Partition column of tables that ``load_since`` keeps.
+DAY = "on_day"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -131,20 +138,39 @@ def upsert_partitions(batch: DataFrame, table_path: str, keys: list[str], partit
     source file, which lies in one partition). The merged rows of the
     touched partitions are checkpointed to the shared checkpoint folder
     before those partitions are overwritten in place, so the write never
-    reads the files it replaces. Replaying a batch changes nothing."""
-    from layerwise.operators.incremental import upsert_delete_insert
-
+    reads the files it replaces; a first load has nothing to merge and is
+    written directly. Replaying a batch changes nothing."""
     spark = batch.sparkSession
     if table_exists(spark, table_path):
         touched = batch.select(*partition_by).distinct()
         existing = spark.read.schema(batch.schema).parquet(table_path).join(touched, partition_by, "left_semi")
-        merged = upsert_delete_insert(existing, batch, keys).select(*batch.columns)
+        merged = inc.upsert_delete_insert(existing, batch, keys).select(*batch.columns).checkpoint(eager=True)
     else:
         merged = batch
-    merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(table_path)
     )
+
+
+def load_since(
+    source: DataFrame, table_path: str, time_col: str, keys: list[str], build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One incremental run of a table whose key determines its ``time_col``.
+
+    Takes the source rows at or after the table's largest time (all for an
+    absent table), builds the table's rows from them, deletes those with the
+    same key and inserts the batch. The table is partitioned by day, so a run
+    rewrites only the days it brings. Returns the whole table."""
+    spark = source.sparkSession
+    target = spark.read.parquet(table_path) if table_exists(spark, table_path) else None
+    batch = build(inc.filter_since_max(source, target, time_col))
+    columns = batch.columns
+    batch = batch.withColumn(DAY, F.to_date(time_col))
+    if target is not None:
+        batch = batch.checkpoint(eager=True)  # read for its days, its keys and its rows
+    # one or a few files per day, however many tasks built the rows
+    upsert_partitions(batch.hint("rebalance", DAY), table_path, keys, [DAY])
+    return spark.read.schema(batch.schema).parquet(table_path).select(*columns)
