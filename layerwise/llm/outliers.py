@@ -6,12 +6,12 @@ gives the usual mean and spread of four text statistics, and texts too far
 from it by Mahalanobis distance are rejected. Everything is DataFrame
 expressions.
 
-The estimate is the mean and covariance of those three quarters of a group
-whose covariance has the least determinant. It is approached from two starts
-by concentration steps: measure all distances, keep the nearest three
-quarters, estimate again. Each step is one approximate percentile and one
-aggregation per group, which combine before the shuffle, so a group may hold
-most of the corpus.
+The estimate is the mean and covariance of that half of a group whose
+covariance has the least determinant, so it holds as long as most of a group
+is sound. It is approached from two starts by concentration steps: measure all
+distances, keep the nearest half, estimate again. Each step is one approximate
+percentile and one aggregation per group, which combine before the shuffle, so
+a group may hold most of the corpus.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 #: Share of a group that the estimate rests on, and concentration steps.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 STEPS = 3
 #: Chance that an ordinary text lies beyond the limit.
 TAIL = 1e-5

@@ -65,6 +65,15 @@ def test_outliers_are_rejected_within_their_group(spark):
     assert kept == {i for i, *_ in rows if not 1000 <= i < 2000}
 
 
+def test_outliers_are_rejected_where_they_are_two_fifths_of_a_group(spark):
+    rng = np.random.default_rng(0)
+    texts = [" ".join("w" * int(x) for x in rng.integers(2, 9, 100)) for _ in range(500)]
+    # made-up spam: every word ends in marks
+    rows = [(i, t.replace(" ", "## ") if i >= 300 else t, "en", "web") for i, t in enumerate(texts)]
+    found = outliers.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("kept").collect()} == set(range(300))
+
+
 def test_robust_estimate_equals_the_plain_one_of_the_core(spark):
     rng = np.random.default_rng(3)
     x = np.r_[rng.normal(1, 0.3, (300, 4)), rng.normal(9, 0.1, (40, 4))]
