@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerwise.llm.common import TaskFile, byte_ranges, file_system
+from layerwise.llm.common import TaskFile, byte_ranges, file_system, settle
 from layerwise.sources import storage
 from layerwise.sources.tables import read_source
 
@@ -66,9 +66,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     responses. Record ids are ``urn:record:<id>``."""
     rows = pages.select(F.col(id_col).alias("id"), F.coalesce(url_col, F.lit("")).alias("url"), F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
-    # only payloads that occur again are looked up; their counts are combined before the shuffle
-    kept = (
-        rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("kept")).where("first < kept").drop("first")
+    # only payloads that occur again are looked up; they are written before the join, so that it can split a payload that very many pages share
+    kept = settle(
+        rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("kept")).where("first < kept").drop("first"),
+        "warc",
     )
     refers = F.when((F.col("id") < F.col("kept")) & (F.octet_length("payload") >= min_revisit_bytes), F.concat(F.lit("urn:record:"), F.col("kept").cast("string")))
     records = rows.join(kept, "digest", "left").select(F.concat(F.lit("urn:record:"), F.coalesce(F.col("id").cast("string"), F.lit(""))).alias("record"), "url", "payload", refers.alias("refers_to"))

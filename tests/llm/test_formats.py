@@ -5,6 +5,7 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -192,3 +193,23 @@ def test_empty_tables(spark):
     assert mixing.mix(docs, (1.0,)).count() == 0
     assert pieces.encode_documents(docs, pieces.model_bytes()).count() == 0
     assert chat.conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_pages_of_one_payload_are_written_by_several_tasks(spark, scratch):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    own = F.sha2(F.col("id").cast("string"), 512)
+    payload = F.when(F.col("id") % 20 > 0, F.lit("the same page")).otherwise(own)
+    pages = spark.range(0, 800, 1, 8).select(F.col("id").alias("page_id"), own.alias("url"), payload.alias("html"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        warc.write_archives(pages, f"{scratch}/archives")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    records = [warc.read_archives(spark, str(f)).where("record_type = 'revisit'").count() for f in Path(scratch, "archives").glob("*.warc.gz")]
+    assert sum(records) == 759 and sum(n > 0 for n in records) > 1
