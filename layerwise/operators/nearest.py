@@ -69,7 +69,7 @@ def nearest_distances(
     Both tables have columns ``lat`` and ``lon``. Rows without coordinates, and
     places without a group, take no part. Repeated points stay repeated."""
     known = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    points = _on_sphere(points.where(known), lat, lon)
+    points = _on_sphere(points.where(known), lat, lon).checkpoint(eager=True)  # read once per level
     places = places.where(known).select(F.col(group).alias("__group"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon")).distinct()
     places = _on_sphere(places.where("__group is not null"), "__lat", "__lon").checkpoint(eager=True)
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ from layerwise.functions.scalar import (
     width_bucket,
 )
 from layerwise.operators import incremental as inc
+from layerwise.operators.steps import identity, run_step
 from layerwise.sources import landing as ld
 from layerwise.sources import storage
 from layerwise.sources.tables import read_source
@@ -439,9 +440,39 @@ def recency_check(fact: DataFrame, as_of: dt.datetime, days: int = 30, field: st
     )
 
 
+def late_arrivals(staged: DataFrame) -> DataFrame:
+    """Per landing date and taxi type: trips, and those that incremental runs
+    never stage because a newer pickup landed on an earlier date.
+
+    The newest pickup before each date is a running maximum over one row per
+    date. That table grows with the calendar, not with the trips, and is
+    broadcast to them."""
+    landed = ["year", "month", "day"]
+    earlier = Window.orderBy(*landed).rowsBetween(Window.unboundedPreceding, -1)
+    seen = staged.groupBy(*landed).agg(F.max("pickup_datetime").alias("newest")).withColumn("seen", F.max("newest").over(earlier))
+    late = F.coalesce(F.col("pickup_datetime") < F.col("seen"), F.lit(False))
+    return staged.join(F.broadcast(seen.drop("newest")), landed).groupBy(*landed, "taxi_type").agg(
+        F.count("*").alias("trips"),
+        F.count_if(late).alias("late_trips"),
+        _r2(F.coalesce(F.sum(F.when(late, _exact("total_amount"))), F.lit(0))).alias("late_revenue"),
+        F.min(F.when(late, F.col("pickup_datetime"))).alias("oldest_late_pickup"),
+    )
+
+
 # ---------------------------------------------------------------- jobs over a source folder
 
 
+def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
+    return late_arrivals(source_staged_trips(spark, root))
+
+
+def custom_step_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the landed trips with a user's step in between; here the step
+    passes them on as they are."""
+    landed = raw_trips(landed_trip_rows(read_source(spark, root, "taxi_trips")))
+    return stage_trips(run_step(landed, identity, "raw_trips", not_null=["taxi_type", "pickup_datetime", "dropoff_datetime"]))
+
+
 def source_trip_fact(spark: SparkSession, root: str) -> DataFrame:
     return trip_fact_from_source(read_source(spark, root, "taxi_trips"))
 

@@ -18,6 +18,8 @@ from layerwise.operators import geometry as G
 from layerwise.operators.incremental import changed_rows
 from layerwise.operators.quality import check_accepted_values, check_equality
 from layerwise.operators.reshape import union_relations
+from layerwise.sources import storage
+from layerwise.sources.files import scan_geojson
 from layerwise.sources.tables import read_source
 
 NEW_WARD_PREFIX = "vn_gis/new_ward/"
@@ -29,6 +31,12 @@ UNIT_TYPE_LABELS = {"Xã": "Commune", "Phường": "Ward", "Thị trấn": "Town
 NEW_TRACKED = ["geometry_json", "dan_so", "sap_nhap"]
 OLD_TRACKED = ["geometry_json", "loai"]
 
+# Properties of boundary features. Codes are text, so leading zeros stay.
+RAW_PROPERTIES = (
+    "ma_xa string, ten_xa string, loai string, cap int, stt int, ma_tinh string, ten_tinh string, ma_huyen string, ten_huyen string, "
+    "sap_nhap string, tru_so string, dtich_km2 double, dan_so double, matdo_km2 double"
+)
+
 NEW_COLUMNS = [
     "ma_xa", "ten_xa", "ma_tinh", "ten_tinh", "loai", "loai_en", "cap", "stt", "sap_nhap", "tru_so",
     "dtich_km2", "dan_so", "matdo_km2", "geometry_json", "lat", "long",
@@ -179,6 +187,23 @@ def union_ward_schemes(new: DataFrame, old: DataFrame) -> DataFrame:
     return union_relations([("new_ward", new), ("old_ward", old)])
 
 
+def load_boundary_files(spark: SparkSession, files: str, warehouse: str) -> DataFrame:
+    """Rebuild the raw tables of both ward schemes from the GeoJSON files below
+    ``files`` (``vn_gis/<scheme>/<date>/<name>.geojson``), and return both.
+
+    Each run writes whole tables, so loading the same files again changes
+    nothing. ``_filename`` is the path below ``files``, whose date orders the
+    staged loads."""
+    tables = []
+    for prefix in (NEW_WARD_PREFIX, OLD_WARD_PREFIX):
+        features = scan_geojson(spark, f"{files}/{prefix}*/*.geojson", RAW_PROPERTIES)
+        features = features.withColumn("_filename", F.regexp_extract("_filename", rf"{prefix}.*?\.geojson", 0))
+        table = f"{warehouse}/raw/{prefix.split('/')[1]}"
+        storage.write_table(features, table)
+        tables.append(storage.read_table(spark, table))
+    return tables[0].unionByName(tables[1])
+
+
 # ---------------------------------------------------------------- jobs over a source folder
 
 

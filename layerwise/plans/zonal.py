@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from layerwise.functions.paired import paired_agreement
 from layerwise.functions.scalar import surrogate_key
 from layerwise.operators import geometry as G
 from layerwise.operators.calendar import dim_date, dim_month
@@ -25,6 +26,7 @@ from layerwise.operators.quality import check_equal_rowcount, check_not_constant
 from layerwise.operators.reshape import latest_per_key, pivot_values
 from layerwise.plans import mapfeatures as M
 from layerwise.plans import wards as W
+from layerwise.plans.weather import expand_daily_weather, stage_daily_weather
 from layerwise.sources.tables import read_source
 
 NDVI_SOURCE = "MODIS/061/MOD13A1"
@@ -137,6 +139,40 @@ def landcover_class_pivot(histogram: DataFrame) -> DataFrame:
     return wide.select("year", "ma_xa", *[F.col(f"class_{v}").cast("bigint").alias(f"class_{v}") for v in LANDCOVER_CLASSES])
 
 
+def landcover_changes(pixels: DataFrame, staged_wards: DataFrame) -> DataFrame:
+    """Per province and year: pixels of each class and their class a year
+    later, with area and share of the pixels that had the class.
+
+    A pixel's years are put together first, so each position is located once
+    however long its history, and compares its years without a join."""
+    history = pixels.groupBy("lon", "lat").agg(F.map_from_entries(F.collect_set(F.struct("year", "class_code"))).alias("classes"))
+    steps = F.expr("transform(filter(map_keys(classes), y -> map_contains_key(classes, y + 1)), y -> struct(y AS from_year, classes[y] AS from_class, classes[y + 1] AS to_class))")
+    history = history.select("lon", "lat", steps.alias("steps")).where(F.size("steps") > 0)
+    provinces = staged_wards.where("ma_tinh is not null").select("ma_tinh", F.inline(F.array(G.parse_geojson("geometry_json"))))
+    located = locate_pixels(history, provinces, "ma_tinh", "ma_tinh").select("ma_tinh", F.inline("steps"))
+    start = ["ma_tinh", "from_year", "from_class"]
+    counts = located.groupBy(*start, "to_class").agg(F.count("*").alias("pixel_count"))
+    whole = F.sum("pixel_count").over(Window.partitionBy(*start))  # a row per class at most
+    exact = lambda c: c.cast("decimal(15,0)")
+    return counts.select(
+        *start, "to_class", "pixel_count",
+        F.round(F.col("pixel_count") * F.lit(LANDCOVER_PIXEL_KM2).cast("decimal(10,4)"), 6).cast("double").alias("area_km2"),
+        F.round(exact(F.col("pixel_count")) * 100 / exact(whole), 4).cast("double").alias("pct_of_class"),
+    )
+
+
+def source_agreement(pixels: DataFrame, staged_wards: DataFrame, staged_weather: DataFrame) -> DataFrame:
+    """Per province and month: bias, error and correlation of the reanalysis
+    temperature of wards against the fetched one, over ward-days with both."""
+    located = locate_pixels(pixels.select("observation_date", "lon", "lat", "temperature_2m"), W.ward_zones(staged_wards), "ma_xa", "ma_xa")
+    days = located.groupBy("ma_xa", F.col("observation_date").alias("date")).agg((F.avg("temperature_2m") - KELVIN).alias("analysed"))
+    fetched = staged_weather.where("ma_tinh is not null").select("ma_xa", "date", "ma_tinh", F.col("temperature_2m_mean").alias("fetched"))
+    pairs = fetched.join(days, ["ma_xa", "date"]).where("analysed is not null and fetched is not null")
+    return pairs.groupBy("ma_tinh", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count("*").alias("ward_days"), *(c.alias(n) for n, c in paired_agreement("analysed", "fetched").items())
+    )
+
+
 def localities(staged_divisions: DataFrame) -> DataFrame:
     """Newest row per locality id."""
     return latest_per_key(staged_divisions.where(F.col("subtype") == "locality"), ["id"])
@@ -330,3 +366,13 @@ def pending_load_periods(
 def pending_load_periods_job(spark, root):
     z = ZonalLayers(spark, root)
     return pending_load_periods(spark, z.era5(), z.ndvi_stats(), z.landcover(), AS_OF)
+
+
+def landcover_changes_job(spark, root):
+    return landcover_changes(read_source(spark, root, "landcover_pixels"), W.staged_new_wards(spark, root))
+
+
+def source_agreement_job(spark, root):
+    staged = W.staged_new_wards(spark, root)
+    fetched = stage_daily_weather(expand_daily_weather(read_source(spark, root, "weather_responses"), staged))
+    return source_agreement(read_source(spark, root, "era5_pixels"), staged, fetched)
