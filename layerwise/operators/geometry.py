@@ -48,6 +48,9 @@ WGS84_E2 = 0.0066943799901413165
 # Tolerance of the on-edge test (cross product in squared degrees).
 ON_EDGE_EPS = 1e-12
 
+# Rounding error of a shared area in squared degrees, per degree of x range.
+AREA_NOISE = 1e-13
+
 _NUM = r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
 
@@ -555,12 +558,17 @@ def overlap_pairs(
     zkey: str,
     coords: str = "coords",
     kind: str = "gkind",
+    planar: bool = False,
 ) -> DataFrame:
     """Every (feature, zone) pair whose closed shapes intersect, with the
     shared area in km² on the WGS84 ellipsoid.
 
     Returns columns (fkey, zkey, overlap_km2). Zones must be polygons;
-    features may be polygons, lines or points (area 0 for the latter).
+    features may be polygons, lines or points (area 0 for the latter). With
+    ``planar`` the area is in squared degrees instead, in overlap_deg2.
+
+    A shared area counts as zero below the rounding error of its own sum,
+    which grows with the x range that both shapes cover, not with their sizes.
 
     Plan, with zones as the small, broadcast side and no shuffle of the
     features before the final aggregation:
@@ -599,7 +607,9 @@ def overlap_pairs(
     owner = (F.floor(F.greatest(fb["xmin"], zb["xmin"]) / g) == F.col("c.cx")) & (
         F.floor(F.greatest(fb["ymin"], zb["ymin"]) / g) == F.col("c.cy")
     )
-    pairs = cand.where(overlap_box & owner).select("fk", "zk", "fedges")
+    # only edges above or below the zone have terms with it
+    beside = F.filter("fedges", lambda e: (F.greatest(e["x1"], e["x2"]) >= zb["xmin"]) & (F.least(e["x1"], e["x2"]) <= zb["xmax"]))
+    pairs = cand.where(overlap_box & owner).select("fk", "zk", beside.alias("fedges"))
 
     # (2) edge pairs on (zone, slab). explode_outer keeps Catalyst from
     # inferring a filter that would evaluate the edge arrays twice.
@@ -616,8 +626,7 @@ def overlap_pairs(
     lo = F.greatest(F.least("x1", "x2"), F.least("zx1", "zx2"))
     hi = F.least(F.greatest("x1", "x2"), F.greatest("zx1", "zx2"))
     ep = ep.where((lo <= hi) & (F.floor(lo / s) == F.col("slab")))
-    terms = ep.select("fk", "zk", _area_term(lo, hi).alias("t"), _segments_intersect().alias("hit"))
-    edge_rows = terms.select("fk", "zk", "t", "hit", F.lit(False).alias("vin"))
+    edge_rows = ep.select("fk", "zk", _area_term(lo, hi, planar).alias("t"), (hi - lo).alias("wide"), _segments_intersect().alias("hit"), F.lit(False).alias("vin"))
 
     # (3) without edge contact, a part of a feature lies inside a zone if one
     # of its vertices does; a zone inside a feature shows up as a shared area.
@@ -625,25 +634,16 @@ def overlap_pairs(
         "fk", F.col("v")[0].alias("vx"), F.col("v")[1].alias("vy")
     )
     vin = locate_points(first, zs.point_index(), "vx", "vy", boundary="include", zone_col="zk")
-    vin_rows = vin.select("fk", "zk", F.lit(0.0).alias("t"), F.lit(False).alias("hit"), F.lit(True).alias("vin"))
+    vin_rows = vin.select("fk", "zk", F.lit(0.0).alias("t"), F.lit(0.0).alias("wide"), F.lit(False).alias("hit"), F.lit(True).alias("vin"))
 
     agg = edge_rows.unionByName(vin_rows).groupBy("fk", "zk").agg(
-        F.sum("t").alias("area2"), F.max("hit").alias("hit"), F.max("vin").alias("vin")
+        F.sum("t").alias("area2"), F.sum("wide").alias("wide"), F.max("hit").alias("hit"), F.max("vin").alias("vin")
     )
-    # The areas of both shapes bound the floating-point noise of the sum.
-    # Below it, only a part known to lie inside the zone has a shared area.
-    fa = f.select("fk", shape_area_km2().alias("fa"))
-    za = z.select("zk", polygon_area_km2().alias("za"))
-    res = agg.join(fa, "fk").join(F.broadcast(za), "zk")
     raw_area = -F.col("area2") / 2.0
-    floor = F.lit(1e-9) * (F.col("fa") + F.col("za"))
-    area = F.when((raw_area > floor) | (F.col("vin") & ~F.col("hit") & (raw_area > 0)), raw_area).otherwise(F.lit(0.0))
+    noise = F.col("wide") * F.lit(AREA_NOISE if planar else AREA_NOISE * math.radians(WGS84_A_KM) ** 2)
+    area = F.when((raw_area > noise) | (F.col("vin") & ~F.col("hit") & (raw_area > 0)), raw_area).otherwise(F.lit(0.0))
     keep = F.col("hit") | F.col("vin") | (area > 0)
-    return res.where(keep).select(F.col("fk").alias(fkey), F.col("zk").alias(zkey), area.alias("overlap_km2"))
-
-
-def _proj_x(x: Column) -> Column:
-    return F.lit(WGS84_A_KM) * F.radians(x)
+    return agg.where(keep).select(F.col("fk").alias(fkey), F.col("zk").alias(zkey), area.alias("overlap_deg2" if planar else "overlap_km2"))
 
 
 def _proj_y(y: Column) -> Column:
@@ -653,20 +653,22 @@ def _proj_y(y: Column) -> Column:
     return F.lit(WGS84_A_KM / 2 * (1 - e2)) * (s / (F.lit(1.0) - F.lit(e2) * s * s) + F.atanh(F.lit(e) * s) / F.lit(e))
 
 
-def _area_term(lo: Column, hi: Column) -> Column:
+def _area_term(lo: Column, hi: Column, planar: bool = False) -> Column:
     """s_e s_f * integral of |y_e - y_f| over the shared x range [lo, hi],
-    in the equal-area projection (x maps linearly, so the range maps too)."""
+    in the equal-area projection (x maps linearly) or in plain degrees.
+
+    Places along an edge are shares of its x range in degrees, so far from the
+    origin they are as exact as the coordinates."""
     fx1, fx2, zx1, zx2 = F.col("x1"), F.col("x2"), F.col("zx1"), F.col("zx2")
-    fu1, fu2, zu1, zu2 = _proj_x(fx1), _proj_x(fx2), _proj_x(zx1), _proj_x(zx2)
-    fv1, fv2, zv1, zv2 = _proj_y(F.col("y1")), _proj_y(F.col("y2")), _proj_y(F.col("zy1")), _proj_y(F.col("zy2"))
-    ua, ub = _proj_x(lo), _proj_x(hi)
+    high = (lambda y: y) if planar else _proj_y
+    fv1, fv2, zv1, zv2 = (high(F.col(c)) for c in ("y1", "y2", "zy1", "zy2"))
 
-    def at(u1, v1, u2, v2, u):
-        return v1 + (v2 - v1) * (u - u1) / (u2 - u1)
+    def at(x1, v1, x2, v2, x):
+        return v1 + (v2 - v1) * ((x - x1) / (x2 - x1))
 
-    d0 = at(fu1, fv1, fu2, fv2, ua) - at(zu1, zv1, zu2, zv2, ua)
-    d1 = at(fu1, fv1, fu2, fv2, ub) - at(zu1, zv1, zu2, zv2, ub)
-    w = ub - ua
+    d0 = at(fx1, fv1, fx2, fv2, lo) - at(zx1, zv1, zx2, zv2, lo)
+    d1 = at(fx1, fv1, fx2, fv2, hi) - at(zx1, zv1, zx2, zv2, hi)
+    w = hi - lo if planar else F.lit(WGS84_A_KM) * F.radians(hi - lo)
     same = F.signum(d0) * F.signum(d1) >= 0
     integral = F.when(same, w * (F.abs(d0) + F.abs(d1)) / 2).otherwise(w * (d0 * d0 + d1 * d1) / (2 * (F.abs(d0) + F.abs(d1))))
     sign = F.col("o") * F.col("zo") * F.signum(fx2 - fx1) * F.signum(zx2 - zx1)

@@ -135,3 +135,25 @@ def test_tiny_polygon_inside_a_country_sized_zone(spark):
     found = {r.id: r.overlap_km2 for r in G.overlap_pairs(feats, zones, "id", "zid").collect()}
     pond = feats.where("id = 'pond'").first().total
     assert set(found) == {"pond"} and found["pond"] == pytest.approx(pond, rel=1e-3)
+
+
+def test_a_small_feature_across_the_border_of_a_large_zone_keeps_its_area(spark):
+    zone = "POLYGON ((104 9, 109 9, 109 13, 104 13, 104 9))"
+    shapes = {}
+    for n, side in enumerate((1.2e-4, 1e-5, 1e-6)):
+        for corner, (x, y, share) in {"edge": (109 - side / 2, 11.123, 0.5), "corner": (104 - side / 2, 13 - side / 2, 0.25), "touching": (109, 10.5, 0.0), "inside": (106.1, 11.2, 1.0)}.items():
+            shapes[f"{corner}{n}"] = (f"POLYGON (({x} {y}, {x + side} {y}, {x + side} {y + side}, {x} {y + side}, {x} {y}))", share)
+    features = G.with_shape(spark.createDataFrame([(k, w) for k, (w, _) in shapes.items()], "id string, wkt string"), "wkt")
+    zones = G.with_shape(spark.createDataFrame([("z", zone)], "zone string, wkt string"), "wkt")
+    area = {r.id: r.a for r in features.select("id", G.polygon_area_km2().alias("a")).collect()}
+    found = {r.id: r.overlap_km2 for r in G.overlap_pairs(features, zones, "id", "zone").collect()}
+    assert found.keys() == shapes.keys()
+    for k, (_, share) in shapes.items():
+        # coordinates near 100 degrees are exact to 1e-14, so the smallest squares to 1e-8 of their side
+        assert found[k] == (pytest.approx(share * area[k], rel=1e-3) if share else 0.0), k
+
+
+def test_planar_overlaps_are_in_squared_degrees(spark):
+    features = G.with_shape(spark.createDataFrame([("f", "POLYGON ((0 0, 2 0, 0 2, 0 0))")], "id string, wkt string"), "wkt")
+    zones = G.with_shape(spark.createDataFrame([("z", "POLYGON ((0.5 0.5, 3 0.5, 3 3, 0.5 3, 0.5 0.5))")], "zone string, wkt string"), "wkt")
+    assert G.overlap_pairs(features, zones, "id", "zone", planar=True).first().overlap_deg2 == pytest.approx(0.5)
