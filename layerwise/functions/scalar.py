@@ -88,10 +88,10 @@ def url_path(url: ColumnOrName) -> Column:
 
 
 def url_parameter(url: ColumnOrName, name: str) -> Column:
-    """Value of one query parameter, NULL when it is absent or empty."""
+    """Value of one query parameter: empty text for ``ref=``, NULL when absent."""
     pattern = r"[?&]" + name + r"=([^&#]*)"
     s = _col(url)
-    return F.when(s.rlike(pattern), F.nullif(F.regexp_extract(s, pattern, 1), F.lit("")))
+    return F.when(s.rlike(pattern), F.regexp_extract(s, pattern, 1))
 
 
 def clean_text(s: ColumnOrName) -> Column:

@@ -14,7 +14,7 @@ place table is never shuffled for them; overlaps are an edge-pair join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerwise.functions.scalar import haversine_distance, surrogate_key, url_host, url_parameter, url_path
@@ -30,6 +30,8 @@ from layerwise.operators.quality import (
 )
 from layerwise.operators.reshape import latest_per_key, top_k
 from layerwise.plans import wards as W
+from layerwise.sources import landing as ld
+from layerwise.sources import storage
 from layerwise.sources.tables import read_source
 
 COUNTRY = "VN"
@@ -94,13 +96,31 @@ def _ward_overlaps(features: DataFrame, wards: G.ZoneSet) -> DataFrame:
 
 
 def places_ingest(places: DataFrame, divisions: DataFrame, country: G.ZoneSet | None = None) -> DataFrame:
-    """Flattened places inside the country boundary (edges included)."""
-    flat = flatten_places(places).where(
-        F.col("id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
+    """Flattened places inside the country boundary (edges included).
+
+    A place there without an id, or any without coordinates, fails the job that
+    reads the result, so nothing of such a load is written."""
+    known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    flat = flatten_places(places).where(_or_fail(known, "a place has no coordinates"))
     idx = (country or country_zones(divisions)).point_index()
     inside = G.locate_points(flat, idx, "longitude", "latitude", boundary="include")
-    return inside.select(*PLACE_COLUMNS)
+    # asking for the zone keeps this check behind the location
+    return inside.where(_or_fail(F.col("id").isNotNull() | F.col("zone_key").isNull(), "a place has no id")).select(*PLACE_COLUMNS)
+
+
+def _or_fail(holds: Column, message: str) -> Column:
+    """A condition that stops the job where it doesn't hold."""
+    return F.when(holds, F.lit(True)).otherwise(F.raise_error(F.lit(message)).cast("boolean"))
+
+
+def land_and_stage(rows: DataFrame, dataset: str) -> DataFrame:
+    """Append rows to a landing dataset by fetch date, write the staged table
+    from what landed, and return that table."""
+    spark = rows.sparkSession
+    root = storage.new_run_dir(spark, dataset)
+    landed = ld.read_landing(spark, ld.write_landing(rows, root, dataset), rows.schema, with_filename=False)
+    storage.write_table(landed, f"{root}/staged/{dataset}")
+    return storage.read_table(spark, f"{root}/staged/{dataset}", rows.schema).select(*rows.columns)
 
 
 def _inside_country(features: DataFrame, divisions: DataFrame, country: G.ZoneSet | None = None) -> DataFrame:
@@ -410,17 +430,17 @@ class MapLayers:
 
 
 def places_ingest_job(spark, root):
-    return MapLayers(spark, root).staged_places()
+    return land_and_stage(MapLayers(spark, root).staged_places(), "places")
 
 
 def land_ingest_job(spark, root):
-    return MapLayers(spark, root).staged_land()
+    return land_and_stage(MapLayers(spark, root).staged_land(), "land")
 
 
 def divisions_ingest_job(spark, root):
     staged = MapLayers(spark, root).staged_divisions()
     assert_divisions(staged)
-    return staged
+    return land_and_stage(staged, "divisions")
 
 
 def dim_place_category_job(spark, root):

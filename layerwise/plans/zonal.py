@@ -294,7 +294,7 @@ class ZonalLayers:
 
 
 def ndvi_zonal_stats_job(spark, root):
-    return ZonalLayers(spark, root).ndvi_stats()
+    return M.land_and_stage(ZonalLayers(spark, root).ndvi_stats(), "ndvi")
 
 
 def ndvi_percentiles_approx_job(spark, root):

@@ -35,7 +35,7 @@ def test_url_parts(spark):
     rows = [("https://www.example.com:8080/a/b?ref=map&x=1",), ("android-app://host.example/p",), ("bare.example",), ("http://h.example?ref=",)]
     assert one(spark, S.url_host("u"), rows, "u string") == ["www.example.com:8080", "host.example", "bare.example", "h.example"]
     assert one(spark, S.url_path("u"), rows, "u string") == ["a/b", "/host.example/p", "bare.example", "h.example"]
-    assert one(spark, S.url_parameter("u", "ref"), rows, "u string") == ["map", None, None, None]
+    assert one(spark, S.url_parameter("u", "ref"), rows, "u string") == ["map", None, None, ""]
 
 
 def test_text_helpers(spark):

@@ -106,3 +106,10 @@ def test_scan_csv_day_reads_every_column(spark, scratch):
     storage.write_text_file(spark, f"{scratch}/202402/20240201/wide.csv", ",".join(names) + "\n" + ",".join(map(str, range(300))) + "\n")
     row = finance.scan_csv_day(spark, scratch, dt.datetime(2024, 1, 31, 18, 0, 5)).first().asDict()
     assert row == {n: float(i) for i, n in enumerate(names)}
+
+
+def test_cards_with_other_classes_and_entities(spark):
+    # made-up pages
+    page = """<div id=x class='big store-blurb open'><h4>A &eacute; &#233;&#xE9; &amp;lt;</h4><p>&nbsp;1 Lê&shy;Lợi<br/>Q.1 </p></div><div class="store-blurbs"><h4>no</h4></div>"""
+    pages = spark.createDataFrame([("u", "Sao Mai Mart", page), ("v", "Sao Mai Mart", None)], "url string, chain string, html string")
+    assert [(r.Store_Name, r.Store_Address) for r in stores.store_cards(pages).collect()] == [("A é éé &lt;", "1 Lê\xadLợi\nQ.1")]
