@@ -5,12 +5,13 @@ in a window whose words also start in a document of a smaller id is removed.
 
 1. Every window is represented by one short phrase of it, the one with the
    smallest hash. Equal windows choose equal phrases, so only phrases that
-   occur in two different texts can lead to repeated windows.
+   occur in two different texts can lead to repeated windows. They are compared
+   as text.
 2. Documents are dealt into shards of a bounded size. Each shard compiles an
    Aho-Corasick automaton of the recurring phrases that its documents hold
-   and streams all its documents through it. Windows represented by an occurrence
-   are candidates. The work grows with the input, since no shard searches for
-   the phrases of another.
+   and streams all its documents through it. Only its hits name places, and only
+   windows around them are looked at. The work grows with the input, since no
+   shard searches for the phrases of another.
 3. The neighbouring windows of one phrase make up a span. Equal spans of
    different documents are settled as a whole: all but the first repeat.
    Single windows are compared, by a hash of their words, only for the first
@@ -71,10 +72,11 @@ def _covered(starts: np.ndarray, stops: np.ndarray, n: int) -> np.ndarray:
 
 def _occurrences(automaton: ahocorasick.Automaton, words: list[bytes], phrase: int) -> np.ndarray:
     """Word places at which a recurring phrase starts."""
-    ends = np.cumsum([len(w) + 1 for w in words])
-    text = b" %b " % b" ".join(words)
     # one character per byte, so that places in the string are places in the text
-    hits = np.fromiter((at for at, _ in automaton.iter(text.decode("latin-1"))), np.int64)
+    hits = [at for at, _ in automaton.iter((b" %b " % b" ".join(words)).decode("latin-1"))]
+    if not hits:
+        return np.empty(0, np.int64)
+    ends = np.cumsum([len(w) + 1 for w in words])
     return np.searchsorted(ends, hits) + 1 - phrase  # a hit ends with the blank after the phrase's last word
 
 
@@ -88,18 +90,28 @@ def _places(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.List
     return order[first], pa.ListArray.from_arrays(np.r_[first, len(hashes)].astype(np.int32), starts[order])
 
 
-def _spans(hashes: np.ndarray, found: np.ndarray, window: int, phrase: int) -> pa.StructArray:
+def _spans(words: list[bytes], hits: np.ndarray, window: int, phrase: int) -> pa.StructArray:
     """Distinct runs of windows that one recurring phrase represents: hash of
     the phrase, hash of the whole span, windows in it, places it starts at."""
-    phrases, windows = run_hashes(hashes, phrase), run_hashes(hashes, window)
-    chosen = np.arange(len(windows)) + np.lib.stride_tricks.sliding_window_view(phrases, window - phrase + 1).argmin(axis=1)
-    starts = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
-    n = np.diff(np.r_[starts, len(chosen)])
-    # the first and the last window overlap, so together they tell every word
-    spans = mixed([windows[starts], windows[starts + n - 1], n.astype(np.uint64)])
-    recurs = found[chosen[starts]]
-    columns = [x[recurs] for x in (phrases[chosen[starts]].view(np.int64), spans.view(np.int64), n)]
-    rows, places = _places(columns[1], starts[recurs])
+    near = _covered(np.maximum(hits - window + phrase, 0), np.minimum(hits + window, len(words)), len(words))
+    edges = np.flatnonzero(np.diff(np.r_[False, near, False]))
+    found = np.zeros(len(words), bool)
+    found[hits] = True
+    parts = [np.empty((4, 0), np.int64)]
+    for start, stop in edges.reshape(-1, 2).tolist():
+        if stop - start < window:
+            continue
+        hashes = word_hashes(words[start:stop])
+        phrases, windows = run_hashes(hashes, phrase), run_hashes(hashes, window)
+        chosen = np.arange(len(windows)) + np.lib.stride_tricks.sliding_window_view(phrases, window - phrase + 1).argmin(axis=1)
+        starts = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+        n = np.diff(np.r_[starts, len(chosen)])
+        # the first and the last window overlap, so together they tell every word
+        spans = mixed([windows[starts], windows[starts + n - 1], n.astype(np.uint64)])
+        recurs = found[start + chosen[starts]]
+        parts.append(np.stack([phrases[chosen[starts]].view(np.int64), spans.view(np.int64), n, starts + start])[:, recurs])
+    *columns, starts = np.concatenate(parts, axis=1)
+    rows, places = _places(columns[1], starts)
     return pa.StructArray.from_arrays([*(pa.array(x[rows]) for x in columns), places], fields=list(SPAN))
 
 
@@ -120,9 +132,11 @@ def repeated_passages(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
-    def representatives(words: list[bytes]) -> np.ndarray:
-        phrases = run_hashes(word_hashes(words), phrase)
-        return np.unique(phrases[chosen_phrases(phrases, window - phrase + 1)]).view(np.int64) if len(words) >= window else phrases[:0].view(np.int64)
+    def representatives(words: list[bytes]) -> list[bytes]:
+        if len(words) < window:
+            return []
+        places = np.flatnonzero(chosen_phrases(run_hashes(word_hashes(words), phrase), window - phrase + 1))
+        return list({b" ".join(words[at : at + phrase]) for at in places.tolist()})
 
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,12 +146,12 @@ def repeated_passages(
                     batch.column("id"),
                     pa.array(map(len, split), pa.int64()),
                     pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in split]),
-                    pa.array([representatives(w) for w in split], pa.list_(pa.int64())),
+                    pa.array([representatives(w) for w in split], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
                 ],
                 names=["id", "n_words", "sha", "phrases"],
             )
 
-    seen = settle(rows.mapInArrow(summary, f"id {id_type}, n_words long, sha string, phrases array<long>"), "repeats")
+    seen = settle(rows.mapInArrow(summary, f"id {id_type}, n_words long, sha string, phrases array<string>"), "repeats")
     shards = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes))
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
 
@@ -153,30 +167,26 @@ def repeated_passages(
         .where("a != b").select("phrase", F.explode("shards").alias("shard"))
     )
     # a copied document joins its shard's list, so that its text is passed over
-    wanted = recurring.select("shard", "phrase", F.lit(None).cast(id_type).alias("copy")).union(
-        copies.select(shard, F.lit(None).cast("long"), F.col("id"))
+    wanted = recurring.select("shard", "phrase", F.lit(None).cast(id_type).alias("copy"), F.lit(None).cast("string").alias("sha")).union(
+        copies.select(shard, F.lit(None), "id", "sha")
     )
 
     def locate(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        copied = set(wanted.column("copy").drop_null().to_pylist())
-        recurring = np.sort(wanted.column("phrase").drop_null().to_numpy())
-        automaton, documents = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), {}
-        for i, text in zip(texts.column("id").to_pylist(), text_bytes(texts, "text"), strict=True):
-            if i is None or i in copied or not len(recurring) or len(words := text.split()) < window:
-                continue
-            phrases = run_hashes(word_hashes(words), phrase)
-            places = np.flatnonzero(chosen_phrases(phrases, window - phrase + 1))
-            own = phrases[places].view(np.int64)
-            for at in places[recurring[np.minimum(np.searchsorted(recurring, own), len(recurring) - 1)] == own].tolist():
-                automaton.add_word((b" %b " % b" ".join(words[at : at + phrase])).decode("latin-1"))
-            documents[i, text] = None  # a repeated row counts once
+        copied = dict.fromkeys(zip(wanted.column("copy").to_pylist(), wanted.column("sha").to_pylist(), strict=True))
+        copied_ids = {i for i, _ in copied}  # null among them, which no text is searched for
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for text in text_bytes(wanted.filter(wanted.column("phrase").is_valid()), "phrase"):
+            automaton.add_word((b" %b " % text).decode("latin-1"))
         automaton.make_automaton()
         ids, kept, spans = [], [], [pa.array([], SPAN)]
+        documents = dict.fromkeys(zip(texts.column("id").to_pylist(), text_bytes(texts, "text"), strict=True))  # a repeated row counts once
         for i, text in documents if len(automaton) else ():
-            words = text.split()
-            found = np.zeros(len(words), bool)
-            found[_occurrences(automaton, words, phrase)] = True
-            if found.any() and len(own := _spans(word_hashes(words), found, window, phrase)):
+            if i is None or len(words := text.split()) < window:
+                continue
+            if i in copied_ids and (i, hashlib.sha256(b" ".join(words)).hexdigest()) in copied:
+                continue
+            hits = _occurrences(automaton, words, phrase)
+            if len(hits) and len(own := _spans(words, hits, window, phrase)):
                 ids.append(i)
                 kept.append(b" ".join(words))
                 spans.append(own)
