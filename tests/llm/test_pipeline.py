@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -22,6 +23,8 @@ def after(spark, data_dir):
 
     def run(stage, rows):
         docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+        # columns named like those that stages might use themselves
+        docs = docs.withColumns({c: F.lit("own") for c in ("key", "new_text", "times", "doc_key", "copy", "of_source", "score", "component_id")})
         out = stage(spark, docs, f"{data_dir}/sf0.001")
         assert out.columns == docs.columns
         return Counter((r.doc_id, r.text) for r in out.collect())

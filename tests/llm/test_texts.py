@@ -209,3 +209,10 @@ def test_repeated_rows_stay_repeated(spark):
     assert sorted(r.n_removed for r in repeats.repeated_passages(docs).collect()) == [0, 0, 0, 80]
     assert [r.component_id for r in simhash.near_duplicates(docs).collect()] == [1] * 4
     assert outliers.quality_rules(docs).count() == 4
+
+
+def test_a_copied_text_does_not_hide_another_of_its_id(spark):
+    copied, passage = long_text(60, 80), long_text(61, 60)
+    rows = [(1, copied), (2, passage), (5, copied), (5, f"{long_text(62, 30)} {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_removed) for r in repeats.repeated_passages(docs).collect()) == [(1, 0), (2, 0), (5, 60), (5, 80)]
