@@ -2,7 +2,9 @@
 
 ``run(spark, folder)`` takes the documents of a source folder through all
 stages. Each stage is written as Parquet and read again, so a stage never
-repeats the work of those before it and survives lost executors.
+repeats the work of those before it and survives lost executors. Columns beyond
+those of documents pass through, whatever their names; only names that begin with
+two underscores are taken.
 """
 
 from __future__ import annotations
@@ -18,25 +20,25 @@ from layerwise.sources.tables import read_source
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with doc_key, a number made of doc_id and text: it is never
+    """``docs`` with __doc_key, a number made of doc_id and text: it is never
     null, differs between documents that share an id, and follows the order of
     doc_id. Documents without an id come after usual ids."""
     part = lambda seed, bits: F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 64 - bits)
     high = F.coalesce(F.col("doc_id"), F.lit(1 << 62) + part(1, 62)).cast("decimal(19,0)")
-    return docs.withColumn("doc_key", (high * F.lit(Decimal(1 << 63)) + part(0, 63).cast("decimal(19,0)")).cast("decimal(38,0)"))
+    return docs.withColumn("__doc_key", (high * F.lit(Decimal(1 << 63)) + part(0, 63).cast("decimal(19,0)")).cast("decimal(38,0)"))
 
 
 def _only(keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose doc_key is among ``keys`` (column key)."""
-    return keyed.join(keys, F.col("doc_key") == F.col("key"), "left_semi")
+    """The documents whose __doc_key is among ``keys`` (column __key)."""
+    return keyed.join(keys, F.col("__doc_key") == F.col("__key"), "left_semi")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. Repeated rows stay repeated."""
     weights = quality_model.fit_quality(docs, read_source(spark, sf_dir, "labels"))
     keyed = _keyed(docs)
-    scored = quality_model.scores(keyed, weights, "doc_key")
-    return _only(keyed, scored.where(F.col("score") >= quality_model.GOOD_FROM).select(F.col("doc_key").alias("key"))).select(*docs.columns)
+    scored = quality_model.scores(keyed, weights, "__doc_key")
+    return _only(keyed, scored.where(F.col("score") >= quality_model.GOOD_FROM).select(F.col("__doc_key").alias("__key"))).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +46,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     id. Of repeated rows one is left; different texts that share an id, or have
     none, are documents of their own."""
     keyed = _keyed(docs)
-    groups = simhash.near_duplicates(keyed, "doc_key")
-    first = _only(keyed, groups.where("doc_key = component_id").select(F.col("doc_key").alias("key")))
-    return first.dropDuplicates(["doc_key"]).select(*docs.columns)
+    groups = simhash.near_duplicates(keyed, "__doc_key")
+    first = _only(keyed, groups.where("__doc_key = component_id").select(F.col("__doc_key").alias("__key")))
+    return first.dropDuplicates(["__doc_key"]).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,20 +56,20 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     document of which nothing is left goes; one that loses nothing keeps its
     text as it is. Repeated rows lose the same words and stay repeated."""
     keyed = _keyed(docs)
-    found = repeats.repeated_passages(keyed, "doc_key").where("n_removed > 0").groupBy(F.col("doc_key").alias("key")).agg(F.first("kept_text").alias("new_text"))
-    text = F.coalesce("new_text", "text")
-    changed = keyed.join(found, F.col("doc_key") == F.col("key"), "left").where("new_text is null or new_text != ''")
-    return changed.withColumns({"text": text, "n_chars": F.when(F.col("new_text").isNull(), F.col("n_chars")).otherwise(F.length(text))}).select(*docs.columns)
+    found = repeats.repeated_passages(keyed, "__doc_key").where("n_removed > 0").groupBy(F.col("__doc_key").alias("__key")).agg(F.first("kept_text").alias("__new_text"))
+    text = F.coalesce("__new_text", "text")
+    changed = keyed.join(found, F.col("__doc_key") == F.col("__key"), "left").where("__new_text is null or __new_text != ''")
+    return changed.withColumns({"text": text, "n_chars": F.when(F.col("__new_text").isNull(), F.col("n_chars")).otherwise(F.length(text))}).select(*docs.columns)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mixture: every document as often as the mix takes it.
     Repeated rows of a source are taken equally often."""
     keyed = _keyed(docs)
-    copies = mixing.mix(keyed, (5.0, 2.0, 1.0), "doc_key").where("copies > 0")
-    copies = copies.groupBy(F.col("doc_key").alias("key"), F.col("source").alias("of_source")).agg(F.max("copies").alias("times"))
-    taken = keyed.join(copies, (F.col("doc_key") == F.col("key")) & F.col("source").eqNullSafe(F.col("of_source")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    copies = mixing.mix(keyed, (5.0, 2.0, 1.0), "__doc_key").where("copies > 0")
+    copies = copies.groupBy(F.col("__doc_key").alias("__key"), F.col("source").alias("__of_source")).agg(F.max("copies").alias("__times"))
+    taken = keyed.join(copies, (F.col("__doc_key") == F.col("__key")) & F.col("source").eqNullSafe(F.col("__of_source")))
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
