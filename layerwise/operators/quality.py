@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from layerwise.operators.cleaning import select_except
 
 
 def _filtered(df: DataFrame, where: Column | str | None) -> DataFrame:
@@ -121,9 +126,12 @@ def check_not_empty_string(df: DataFrame, col: str, trim_whitespace: bool = True
     return _filtered(df, where).where(c == "")
 
 
-def check_not_null_proportion(df: DataFrame, col: str, at_least: float, at_most: float = 1.0, where=None) -> DataFrame:
-    """One row with the non-null share of a column when it lies outside the bounds."""
-    p = _filtered(df, where).agg(
+def check_not_null_proportion(
+    df: DataFrame, col: str, at_least: float, at_most: float = 1.0, where=None, group_by: Sequence[str] = ()
+) -> DataFrame:
+    """Groups whose non-null share of a column lies outside the bounds. A
+    table without rows has no share and passes."""
+    p = _filtered(df, where).groupBy(*group_by).agg(
         F.try_divide(F.count(col).cast("double"), F.count(F.lit(1)).cast("double")).alias("not_null_proportion")
     )
     return p.where((F.col("not_null_proportion") < at_least) | (F.col("not_null_proportion") > at_most))
@@ -141,38 +149,31 @@ def check_cardinality_equality(a: DataFrame, col_a: str, b: DataFrame, col_b: st
     ).where(F.col("count_a") != F.col("count_b"))
 
 
-def check_equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Groups whose row counts differ between two relations; a group on one
-    side only counts 0 on the other, and NULL keys form one group."""
+def _paired_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Row counts of two relations, per group if there are any. A group on
+    one side only counts 0 on the other, and NULL keys form one group."""
+    na = a.groupBy(*group_by).agg(F.count(F.lit(1)).alias("count_a"))
+    nb = select_except(b.groupBy(*group_by).agg(F.count(F.lit(1)).alias("count")), prefix="b_")
     if not group_by:
-        na = a.agg(F.count(F.lit(1)).alias("count_a"))
-        nb = b.agg(F.count(F.lit(1)).alias("count_b"))
-        return (
-            na.crossJoin(nb)
-            .withColumn("difference", F.col("count_a") - F.col("count_b"))
-            .where(F.col("difference") != 0)
-        )
-    ga = a.groupBy(*group_by).agg(F.count(F.lit(1)).alias("count_a"))
-    gb = b.groupBy(*[F.col(g).alias(f"__b_{g}") for g in group_by]).agg(F.count(F.lit(1)).alias("count_b"))
-    cond = None
-    for g in group_by:
-        c = F.col(g).eqNullSafe(F.col(f"__b_{g}"))
-        cond = c if cond is None else cond & c
-    j = ga.join(gb, cond, "full_outer")
-    keys = [F.coalesce(F.col(g), F.col(f"__b_{g}")).alias(g) for g in group_by]
-    out = j.select(
-        *keys,
-        F.coalesce(F.col("count_a"), F.lit(0)).cast("bigint").alias("count_a"),
-        F.coalesce(F.col("count_b"), F.lit(0)).cast("bigint").alias("count_b"),
+        return na.crossJoin(nb.withColumnRenamed("b_count", "count_b"))  # one row each
+    na = na.alias("a")
+    same = reduce(and_, [F.col(f"a.{g}").eqNullSafe(nb[f"b_{g}"]) for g in group_by])
+    return na.join(nb, same, "full_outer").select(
+        *[F.coalesce(F.col(f"a.{g}"), nb[f"b_{g}"]).alias(g) for g in group_by],
+        F.coalesce("count_a", F.lit(0)).cast("bigint").alias("count_a"),
+        F.coalesce("b_count", F.lit(0)).cast("bigint").alias("count_b"),
     )
-    return out.withColumn("difference", F.col("count_a") - F.col("count_b")).where(F.col("difference") != 0)
 
 
-def check_fewer_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row with both counts unless ``a`` has fewer rows than ``b``."""
-    na = a.agg(F.count(F.lit(1)).alias("count_a"))
-    nb = b.agg(F.count(F.lit(1)).alias("count_b"))
-    return na.crossJoin(nb).where(F.col("count_a") >= F.col("count_b"))
+def check_equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Groups whose row counts differ between two relations."""
+    counts = _paired_counts(a, b, group_by)
+    return counts.withColumn("difference", F.col("count_a") - F.col("count_b")).where(F.col("difference") != 0)
+
+
+def check_fewer_rows(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Both counts of every group in which ``a`` does not have fewer rows than ``b``."""
+    return _paired_counts(a, b, group_by).where(F.col("count_a") >= F.col("count_b"))
 
 
 def check_equality(a: DataFrame, b: DataFrame, columns: Sequence[str], precision: int | None = None) -> DataFrame:
@@ -232,14 +233,20 @@ def check_exclusive_ranges(
     return with_next.where(bad_len | F.coalesce(bad_next, F.lit(False)))
 
 
-def check_sequential(df: DataFrame, col: str, interval_days: int = 1, partition_by: Sequence[str] = ()) -> DataFrame:
+def check_sequential(df: DataFrame, col: str, interval: int = 1, partition_by: Sequence[str] = (), unit: str = "day") -> DataFrame:
     """Rows not exactly one interval after the previous row of their
-    partition; the first row of a partition passes."""
-    w = Window.partitionBy(*partition_by).orderBy(col)
-    prev = F.lag(col).over(w)
-    out = df.withColumn("previous_" + col, prev)
-    p = F.col("previous_" + col)
-    return out.where(p.isNotNull() & (F.col(col) != F.date_add(p, interval_days)))
+    partition; the first row of a partition passes. Numbers advance by
+    ``interval``, dates and timestamps by as many ``unit`` (hour, month and so on)."""
+    previous = F.col("previous_" + col)
+    kind = df.schema[col].dataType
+    if isinstance(kind, T.NumericType):
+        expected = previous + interval
+    elif isinstance(kind, T.DateType) and unit == "day":
+        expected = F.date_add(previous, interval)
+    else:
+        expected = F.timestamp_add(unit, F.lit(interval), previous).cast(kind)
+    out = df.withColumn("previous_" + col, F.lag(col).over(Window.partitionBy(*partition_by).orderBy(col)))
+    return out.where(previous.isNotNull() & (F.col(col) != expected))
 
 
 def check_contract(

@@ -17,6 +17,8 @@ results do not depend on the order in which partial sums arrive.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,15 @@ from layerwise.functions.scalar import (
     width_bucket,
 )
 from layerwise.operators import incremental as inc
+from layerwise.operators.quality import check_recency
+from layerwise.operators.reshape import (
+    column_values,
+    concat_frames,
+    group_by_ordinals,
+    pivot_values,
+    sort_report,
+    unpivot_columns,
+)
 from layerwise.operators.steps import identity, run_step
 from layerwise.sources import landing as ld
 from layerwise.sources import storage
@@ -105,9 +116,39 @@ FACT_COLUMNS = [
     "improvement_surcharge", "congestion_surcharge", "airport_fee", "total_amount",
 ]
 
+#: Columns that hold codes of the trip files' data dictionary.
+CODED_COLUMNS = ["vendor_id", "rate_code_id", "payment_type", "store_and_fwd_flag"]
+
 # ---------------------------------------------------------------- landing
 
 
+def scan_trip_files(spark: SparkSession, root: str, months: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """Rows of the monthly files ``<type>_tripdata_YYYY-MM.parquet`` below
+    ``root``, tagged with taxi_type, year and month. ``months`` names the files
+    by these three. Files may differ in columns and in the width of numbers;
+    an unknown taxi type or a missing file fails."""
+    unknown = {kind for kind, _, _ in months} - set(TAXI_TYPES)
+    if unknown:
+        raise ValueError(f"unsupported taxi types: {sorted(unknown)}")
+    return concat_frames(*[
+        spark.read.parquet(f"{root}/{kind}_tripdata_{year:04d}-{month:02d}.parquet")
+        .withColumns({"taxi_type": F.lit(kind), "year": F.lit(year), "month": F.lit(month)})
+        for kind, year, month in months
+    ])
+
+
+def trip_file_audit(files: DataFrame) -> DataFrame:
+    """Per monthly file: its rows, those that standardization keeps, and kept
+    ones whose pickup lies outside the file's month."""
+    file = ["taxi_type", "year", "month"]
+    inside = (F.year("pickup_datetime") == F.col("year")) & (F.month("pickup_datetime") == F.col("month"))
+    kept = standardize_trips(files, passthrough=("year", "month")).groupBy(*file).agg(
+        F.count(F.lit(1)).alias("kept_rows"), F.count_if(~inside).alias("outside_month")
+    )
+    counted = files.groupBy(*file).agg(F.count(F.lit(1)).alias("file_rows")).join(kept, file, "left")
+    return counted.fillna(0, ["kept_rows", "outside_month"])
+
+
 def standardize_trips(df: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Downloaded trip rows -> one pickup/dropoff pair and valid rows only.
 
@@ -429,15 +470,20 @@ def distance_buckets(staged: DataFrame, lo: float = 0.0, hi: float = 20.0, n: in
     )
 
 
-def recency_check(fact: DataFrame, as_of: dt.datetime, days: int = 30, field: str = "pickup_datetime") -> DataFrame:
-    """Taxi types whose newest trip is older than ``as_of - days``."""
-    threshold = as_of - dt.timedelta(days=days)
-    return (
-        fact.groupBy("taxi_type")
-        .agg(F.max(field).alias("most_recent"))
-        .withColumn("threshold", F.lit(threshold).cast("timestamp_ntz"))
-        .where(F.col("most_recent") < F.col("threshold"))
-    )
+def code_frequencies(raw: DataFrame) -> DataFrame:
+    """How often every value of the coded columns occurs per taxi type, most
+    frequent first: what a list of accepted values has to cover."""
+    long = unpivot_columns(raw, ["taxi_type"], columns=CODED_COLUMNS, field_name="field")
+    counted = group_by_ordinals(long, 3, F.count(F.lit(1)).alias("trips"))
+    return sort_report(counted, [("taxi_type", "asc"), ("field", "asc"), ("trips", "desc"), ("value", "asc")])
+
+
+def zone_payment_mix(fact: DataFrame) -> DataFrame:
+    """Trips per pickup zone with one column for every payment type that
+    occurs, the most frequent first."""
+    found = [r[0] for r in column_values(fact, "payment_type_name", "payment_type_name is not null").collect()]
+    names = ["trips_" + re.sub(r"\W+", "_", name.lower()) for name in found]
+    return pivot_values(fact, ["pu_location_id"], "payment_type_name", found, else_value=F.lit(0), aliases=names)
 
 
 def late_arrivals(staged: DataFrame) -> DataFrame:
@@ -561,7 +607,16 @@ def expression_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recency_check_job(spark: SparkSession, root: str) -> DataFrame:
-    return recency_check(source_trip_fact(spark, root), dt.datetime(2025, 1, 10))
+    """Taxi types without a trip in the 30 days before the run."""
+    return check_recency(source_trip_fact(spark, root), "pickup_datetime", dt.datetime(2025, 1, 10), 30, ["taxi_type"])
+
+
+def code_frequencies_job(spark: SparkSession, root: str) -> DataFrame:
+    return code_frequencies(raw_trips(landed_trip_rows(read_source(spark, root, "taxi_trips"))))
+
+
+def zone_payment_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return zone_payment_mix(source_trip_fact(spark, root))
 
 
 def rate_code_check_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,13 +6,17 @@ spent on inference and malformed input fails instead of being guessed.
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerwise.operators.incremental import sync_columns
+from layerwise.operators.reshape import concat_frames
 from layerwise.sources import storage
 
 
@@ -61,12 +65,39 @@ def scan_geojson(spark: SparkSession, path: str, properties: T.StructType | str)
     return feats.select("f.properties.*", F.col("f.geometry").alias("geometry_json"), "_filename")
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str], string_cols: Sequence[str] = ()) -> DataFrame:
-    """CSV with a header and inferred types; ``string_cols`` stay text so
-    codes keep their leading zeros."""
-    inferred = spark.read.option("header", True).option("inferSchema", True).csv(paths).schema
-    fields = [T.StructField(f.name, T.StringType() if f.name in string_cols else f.dataType) for f in inferred.fields]
-    return spark.read.schema(T.StructType(fields)).option("header", True).csv(paths)
+def scan_csv(spark: SparkSession, root: str, text_columns: Sequence[str] = ()) -> DataFrame:
+    """All CSV files below a folder, with one header and inferred types;
+    ``text_columns`` stay text, so that codes keep their leading zeros."""
+    reader = spark.read.option("header", True).option("recursiveFileLookup", True)
+    inferred = reader.option("inferSchema", True).csv(root).schema
+    fields = [T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType) for f in inferred.fields]
+    return reader.schema(T.StructType(fields)).csv(root)
+
+
+def scan_csv_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """All CSV files below a folder, aligned by column name where their
+    headers differ. Every column is text, NULL where a file lacks it.
+
+    A first pass finds each file's header, and files of one header are then
+    read together, so large files are split over tasks and the number of plans
+    follows from the number of layouts. Of columns that share a name within a
+    file, the first counts."""
+    lines = spark.read.option("recursiveFileLookup", True).text(root).where("_metadata.file_block_start = 0")
+    placed = lines.select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("place"))
+    first = placed.groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    layouts = first.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header").collect()
+    parts = []
+    for header, paths in layouts:
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        places = {name: f"c{i}" for i, name in reversed(list(enumerate(names)))}
+        rows = (
+            spark.read.schema(", ".join(f"c{i} string" for i in range(len(names))))
+            .option("header", True)
+            .option("recursiveFileLookup", True)
+            .csv([re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(p)) for p in paths])  # names are no patterns
+        )
+        parts.append(rows.select(*[F.col(places[name]).alias(name) for name in dict.fromkeys(names)]))
+    return concat_frames(*parts)
 
 
 def sync_table_to_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> DataFrame:

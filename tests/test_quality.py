@@ -74,3 +74,22 @@ def test_equality_and_contract(spark):
     rules = sorted(r["rule"] for r in Q.check_contract(df, "d", required=["id", "geometry_wkt"], forbidden=["id"], constants={"country": "VN"}).collect())
     assert rules == ["constant:country", "forbidden:id", "missing:geometry_wkt"]
     assert [r["rule"] for r in Q.check_contract(df.where("id > 5"), "d").collect()] == ["empty"]
+
+
+def test_grouped_counts_and_shares(spark):
+    a = spark.createDataFrame([("x", 1), ("x", None), ("y", 1), (None, 1)], "g string, v int")
+    b = spark.createDataFrame([("x",), ("x",), ("x",), ("y",), ("z",)], "g string")
+    got = {r["g"]: (r["count_a"], r["count_b"]) for r in Q.check_fewer_rows(a, b, ["g"]).collect()}
+    assert got == {"y": (1, 1), None: (1, 0)}
+    assert [tuple(r) for r in Q.check_not_null_proportion(a, "v", 0.6, group_by=["g"]).collect()] == [("x", 0.5)]
+    assert Q.check_not_null_proportion(a.where("false"), "v", 0.6).count() == 0
+
+
+def test_sequences_of_numbers_and_times(spark):
+    n = spark.createDataFrame([(0,), (10,), (25,), (None,)], "n int")
+    assert [(r["n"], r["previous_n"]) for r in Q.check_sequential(n, "n", 10).collect()] == [(25, 10)]
+    times = [dt.datetime(2024, 1, 1, h) for h in (0, 6, 13)]
+    t = spark.createDataFrame([(x,) for x in times], "t timestamp_ntz")
+    assert [r["t"] for r in Q.check_sequential(t, "t", 6, unit="hour").collect()] == times[2:]
+    d = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 2, 1),), (dt.date(2024, 3, 2),)], "d date")
+    assert [r["d"] for r in Q.check_sequential(d, "d", 1, unit="month").collect()] == [dt.date(2024, 3, 2)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from layerwise.plans import finance, stores
 from layerwise.sources import storage
+from layerwise.sources.files import scan_csv
 
 
 def test_store_cards_both_layouts(spark):
@@ -59,7 +60,7 @@ def test_batch_ids_csv_round_trip_and_overwrite(spark, scratch):
     back = finance.export_stamped_csv(df, f"{scratch}/b", dt.datetime(2024, 1, 31, 18, 0, 5))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(
         [("AAA", "m, with comma", "2018", 1.5, "202402", "20240201", "010005"), ("BBB", "n", "2019", None, "202402", "20240201", "010005")], key=str)
-    batches = finance.read_csv_batches(spark, f"{scratch}/b")
+    batches = scan_csv(spark, f"{scratch}/b", ("variable", *finance.BATCH_ID_COLUMNS))
     assert dict(batches.dtypes)["timestamp_id"] == "string" and dict(batches.dtypes)["value"] == "double"
     table = finance.overwrite_raw_area(batches, f"{scratch}/raw")
     assert table.count() == 2
@@ -113,3 +114,17 @@ def test_cards_with_other_classes_and_entities(spark):
     page = """<div id=x class='big store-blurb open'><h4>A &eacute; &#233;&#xE9; &amp;lt;</h4><p>&nbsp;1 Lê&shy;Lợi<br/>Q.1 </p></div><div class="store-blurbs"><h4>no</h4></div>"""
     pages = spark.createDataFrame([("u", "Sao Mai Mart", page), ("v", "Sao Mai Mart", None)], "url string, chain string, html string")
     assert [(r.Store_Name, r.Store_Address) for r in stores.store_cards(pages).collect()] == [("A é éé &lt;", "1 Lê\xadLợi\nQ.1")]
+
+
+def test_scan_csv_day_takes_odd_names_and_large_files(spark, scratch):
+    day = f"{scratch}/202402/20240201"
+    storage.write_text_file(spark, f"{day}/sym=A B/50%25 [x].csv", 'a.b,k,k\n1,x,y\n')
+    storage.write_text_file(spark, f"{day}/long.csv", "k,a.b\n" + "".join(f"r{i},{i}\n" for i in range(20_000)))
+    storage.write_text_file(spark, f"{day}/only_header.csv", "k,z\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = finance.scan_csv_day(spark, scratch, dt.datetime(2024, 1, 31, 18, 0, 5)).select("k", "`a.b`", "z").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, rows)) == sorted([("x", 1.0, None), *[(f"r{i}", float(i), None) for i in range(20_000)]])

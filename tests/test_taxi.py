@@ -113,3 +113,32 @@ def test_marts_match_reference_sql(spark, data_dir, name):
     for a, b in zip(norm(got), norm(expected)):
         for x, y in zip(a, b):
             assert x == pytest.approx(y, abs=0.011) if isinstance(x, float) else x == y
+
+
+def test_monthly_files_are_tagged_and_audited(spark, scratch):
+    at = [dt.datetime(2024, 1, 5, 8), dt.datetime(2024, 1, 5, 9), dt.datetime(2024, 2, 1, 9)]
+    columns = "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, PULocationID {0}, DOLocationID {0}, fare_amount double"
+    yellow = [(at[0], at[1], 1, 2, 5.0), (at[2], at[2] + dt.timedelta(hours=1), 1, 2, 5.0), (at[1], at[0], 1, 2, 5.0)]
+    for name, kind, rows in [("yellow_tripdata_2024-01", "int", yellow), ("yellow_tripdata_2024-02", "long", yellow[2:])]:
+        renamed = {"pickup_datetime": "tpep_pickup_datetime", "dropoff_datetime": "tpep_dropoff_datetime"}
+        spark.createDataFrame(rows, columns.format(kind)).withColumnsRenamed(renamed).write.parquet(f"{scratch}/{name}.parquet")
+    spark.createDataFrame([(at[0], at[1], 7)], "lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, trip_type int").write.parquet(f"{scratch}/green_tripdata_2024-01.parquet")
+    files = taxi.scan_trip_files(spark, scratch, [("yellow", 2024, 1), ("yellow", 2024, 2)])
+    assert sorted(map(tuple, taxi.trip_file_audit(files).collect())) == [("yellow", 2024, 1, 3, 2, 1), ("yellow", 2024, 2, 1, 0, 0)]
+    green = taxi.scan_trip_files(spark, scratch, [("green", 2024, 1)])
+    assert taxi.trip_file_audit(green).first()["kept_rows"] == 1
+    with pytest.raises(ValueError, match="boat"):
+        taxi.scan_trip_files(spark, scratch, [("boat", 2024, 1)])
+
+
+def test_code_frequencies_and_payment_mix(spark):
+    raw = spark.createDataFrame([("green", 1, 1.0, 2, "N"), ("green", 2, 1.0, None, "N"), ("green", 2, 99.0, 1, "Y")], "taxi_type string, vendor_id int, rate_code_id double, payment_type int, store_and_fwd_flag string")
+    got = [(r["field"], r["value"], r["trips"]) for r in taxi.code_frequencies(raw).collect()]
+    assert got == [
+        ("payment_type", "1", 1), ("payment_type", "2", 1), ("payment_type", None, 1), ("rate_code_id", "1.0", 2), ("rate_code_id", "99.0", 1),
+        ("store_and_fwd_flag", "N", 2), ("store_and_fwd_flag", "Y", 1), ("vendor_id", "2", 2), ("vendor_id", "1", 1),
+    ]
+    fact = spark.createDataFrame([(1, "Cash"), (1, "No Charge"), (1, "Cash"), (2, None)], "pu_location_id int, payment_type_name string")
+    mix = taxi.zone_payment_mix(fact)
+    assert mix.columns == ["pu_location_id", "trips_cash", "trips_no_charge"]
+    assert sorted(map(tuple, mix.collect())) == [(1, 2, 1), (2, 0, 0)]
