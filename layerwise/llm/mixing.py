@@ -8,8 +8,10 @@ weight, and the smallest keys are taken until their sizes reach what is left.
 
 Keys depend on the document's id only, so reruns agree. A source's prefix sum
 is taken over the totals of key intervals first, and over single documents
-only within the interval where the budget ends; a source that holds most of
-the corpus is therefore never sorted in one task.
+only within the interval where the budget ends. Intervals are equally wide in
+the key's logarithm, where an exponential key of any weight has a density of at
+most 1/e; none holds more than a small share of a source, however low its
+documents weigh, and no source is ever sorted in one task.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from layerwise.llm.common import WORD, settle
 from layerwise.sources.tables import read_source
 
 MAX_REPEATS = 3
-#: Intervals of the key into which every source is cut.
+#: Key intervals for each unit of the key's logarithm.
 INTERVALS = 4096
 SEED = 17
 
@@ -71,8 +73,13 @@ def _key(doc_id: Column, quality: Column) -> Column:
     return -F.log(even) / quality
 
 
+def _interval(key: Column) -> Column:
+    return F.floor(F.log(F.greatest(key, F.lit(1e-30))) * INTERVALS).cast("int")
+
+
 def mix(
-    docs: DataFrame, weights: tuple[float, ...], id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", max_repeats: int = MAX_REPEATS
+    docs: DataFrame, weights: tuple[float, ...], id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", max_repeats: int = MAX_REPEATS,
+    quality_col: str | None = None,
 ) -> DataFrame:
     """One row per input row: (id, size, source, source_size, target, copies,
     taken). ``copies`` says how often the mix takes the document and ``taken``
@@ -81,10 +88,15 @@ def mix(
     Whole documents are taken, so a source's words come as near to its target
     as one last document allows. Documents without words are taken as often as
     the whole source is, null sources form a source of their own, and rows of
-    one id and source are taken together."""
+    one id and source are taken together.
+
+    ``quality_col`` names the documents' quality weights, such as a
+    classifier's scores; null or below 0.01, they count as 0.01. Without it,
+    ``letter_share`` weighs the texts."""
+    quality = F.greatest(F.lit(0.01), quality_col) if quality_col else letter_share(text_col)
     rows = settle(
         docs.select(
-            F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"), _key(F.col(id_col), letter_share(text_col)).alias("key")
+            F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"), _key(F.col(id_col), quality).alias("key")
         ),
         "mixing",
     )
@@ -98,8 +110,7 @@ def mix(
     ).withColumnRenamed("source", "named")
     of_source = F.col("source").eqNullSafe(F.col("named"))
 
-    # intervals of the key in its order: an exponential key's distribution makes them about equally full
-    interval = F.least(F.lit(INTERVALS - 1), F.floor((1 - F.exp(-F.col("key"))) * INTERVALS)).cast("int")
+    interval = _interval(F.col("key"))
     placed = rows.where("size > 0").withColumn("interval", interval)
     in_order = Window.partitionBy("source").orderBy("interval")
     sums = (

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layerwise.llm.common import run_hashes, text_bytes, word_hashes
 from layerwise.sources.tables import read_source
@@ -101,6 +102,19 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     return np.frombuffer(learned["weights"], np.float32) if learned else np.zeros((1 << TABLE_BITS) + 1, np.float32)
 
 
+def with_scores(docs: DataFrame, weights: np.ndarray, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """All rows and columns, with the score of each row's text as a new last column."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)  # one table of 2**18 floats, whatever the input
+    at = docs.columns.index(text_col)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [score(shared.value, x) for x in text_bytes(batch.select([at]), text_col)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*batch.schema.names, score_col])
+
+    return docs.mapInArrow(scored, T.StructType([*docs.schema.fields, T.StructField(score_col, T.DoubleType())]))
+
+
 def scores(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score) per row."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # one table of 2**18 floats, whatever the input

@@ -188,6 +188,24 @@ def test_better_documents_are_taken_more_often(spark):
     assert np.mean([r.doc_id % 2 for r in found]) > 0.9
 
 
+def test_given_quality_decides_and_keeps_intervals_small(spark):
+    rows = [(i, "word " * 10, s, q) for s in ("a", "b") for i in range(600 * (s == "b"), 600 + 600 * (s == "b")) for q in [None if i % 2 else 0.5]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, worth double")
+    found = mixing.mix(docs, (1.0, 5.0), quality_col="worth").where("source = 'a' and copies > 0").collect()
+    assert np.mean([r.doc_id % 2 == 0 for r in found]) > 0.9
+    for quality in (0.01, 1.0):
+        keys = spark.range(100_000).select(mixing._interval(mixing._key(F.col("id"), F.lit(quality))).alias("at"))
+        assert keys.groupBy("at").count().agg(F.max("count")).first()[0] < 50
+
+
+def test_scores_come_with_all_columns(spark, odd_documents):
+    docs = odd_documents().withColumn("more", F.struct("lang", F.array("size").alias("list")))
+    weights = quality_model.train(iter([(quality_model.features(b"one two"), 1.0), (quality_model.features(b"# #"), 0.0)]))
+    rows = quality_model.with_scores(docs, weights, score_col="chance").collect()
+    assert sorted((r[:-1] for r in rows), key=str) == sorted(map(tuple, docs.collect()), key=str)
+    assert {(r.doc_id, r.chance) for r in rows} == {tuple(r) for r in quality_model.scores(docs, weights).collect()}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix(docs, (1.0,)).count() == 0
