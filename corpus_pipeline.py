@@ -36,9 +36,8 @@ def _only(keyed: DataFrame, keys: DataFrame) -> DataFrame:
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. Repeated rows stay repeated."""
     weights = quality_model.fit_quality(docs, read_source(spark, sf_dir, "labels"))
-    keyed = _keyed(docs)
-    scored = quality_model.scores(keyed, weights, "__doc_key")
-    return _only(keyed, scored.where(F.col("score") >= quality_model.GOOD_FROM).select(F.col("__doc_key").alias("__key"))).select(*docs.columns)
+    scored = quality_model.with_scores(docs, weights, score_col="__score")
+    return scored.where(F.col("__score") >= quality_model.GOOD_FROM).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +62,14 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mixture: every document as often as the mix takes it.
-    Repeated rows of a source are taken equally often."""
+    """The training mixture: every document as often as the mix takes it,
+    better ones first. The classifier, learned from the source folder's
+    documents, gives their quality weights. Repeated rows of a source are taken
+    equally often."""
+    weights = quality_model.fit_quality(read_source(spark, sf_dir, "documents"), read_source(spark, sf_dir, "labels"))
     keyed = _keyed(docs)
-    copies = mixing.mix(keyed, (5.0, 2.0, 1.0), "__doc_key").where("copies > 0")
+    scored = quality_model.with_scores(keyed.select("__doc_key", "source", "text"), weights, score_col="__score")
+    copies = mixing.mix(scored, (5.0, 2.0, 1.0), "__doc_key", quality_col="__score").where("copies > 0")
     copies = copies.groupBy(F.col("__doc_key").alias("__key"), F.col("source").alias("__of_source")).agg(F.max("copies").alias("__times"))
     taken = keyed.join(copies, (F.col("__doc_key") == F.col("__key")) & F.col("source").eqNullSafe(F.col("__of_source")))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)
