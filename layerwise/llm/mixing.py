@@ -24,7 +24,7 @@ from layerwise.sources.tables import read_source
 
 MAX_REPEATS = 3
 #: Key intervals for each unit of the key's logarithm.
-INTERVALS = 4096
+INTERVALS = 512
 SEED = 17
 
 

@@ -195,7 +195,7 @@ def test_given_quality_decides_and_keeps_intervals_small(spark):
     assert np.mean([r.doc_id % 2 == 0 for r in found]) > 0.9
     for quality in (0.01, 1.0):
         keys = spark.range(100_000).select(mixing._interval(mixing._key(F.col("id"), F.lit(quality))).alias("at"))
-        assert keys.groupBy("at").count().agg(F.max("count")).first()[0] < 50
+        assert keys.groupBy("at").count().agg(F.max("count")).first()[0] < 150
 
 
 def test_scores_come_with_all_columns(spark, odd_documents):
