@@ -7,25 +7,31 @@ date line or a pole.
 
 The search goes from wide cells to narrow ones. For every cell that holds points,
 it keeps the cells of a group that may hold the nearest place of any point in
-there: those no farther at their near side than another one at its far side. Once
-these hold few places, they become a short list for the points of that cell. Work
-thus follows occupied cells: no point meets all places, however far its nearest is
-or however dense a city.
+there: those with room for a place that some point of the cell is nearer to than to
+a known place. Once they hold few places, they become a list. Blocks of neighbouring
+points are compared with it at once, after leaving out the places that another one
+beats for the whole block. Work thus follows occupied cells: no point meets all
+places, however far its nearest is or however dense a city.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from layerwise.functions.scalar import haversine_distance
+from layerwise.functions.scalar import EARTH_RADIUS_KM
 
 #: Cells of the last level are about 12 m wide.
 DEEPEST = 20
 #: Places that a list holds at most, unless they lie within a few of the narrowest cells.
-FEW = 64
+FEW = 1024
+#: Points that are compared with a list at once, at most.
+BLOCK = 256
 
 
 def _on_sphere(df: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -42,13 +48,56 @@ def _cell(level: int) -> Column:
     return F.shiftleft(x, 2 * DEEPEST) + F.shiftleft(y, DEEPEST) + z
 
 
-def _gaps(a: str, b: str) -> tuple[Column, Column]:
-    """Squared distance of two cells at their near and far sides, in widths."""
-    mask = (1 << DEEPEST) - 1
-    axis = lambda c, i: F.shiftright(c, i * DEEPEST).bitwiseAND(F.lit(mask).cast("long"))
-    apart = [F.abs(axis(a, i) - axis(b, i)) for i in range(3)]
-    square = lambda v: v * v
-    return sum(square(F.greatest(d - 1, F.lit(0))) for d in apart), sum(square(d + 1) for d in apart)
+def _corner(cell: Column, level: int) -> list[Column]:
+    """Lower corner of a cell, in widths of the narrowest ones."""
+    mask = F.lit((1 << DEEPEST) - 1).cast("long")
+    return [F.shiftleft(F.shiftright(cell, i * DEEPEST).bitwiseAND(mask), DEEPEST - level) for i in (2, 1, 0)]
+
+
+def _off_centre(cell: Column, place: Column, level: int) -> Column:
+    """Squared distance of a place from the middle of a cell."""
+    half = (1 << (DEEPEST - level)) // 2
+    return sum((low + half - place[c]) * (low + half - place[c]) for low, c in zip(_corner(cell, level), ("__x", "__y", "__z")))
+
+
+def _may_be_nearer(cell: Column, near: Column, place: Column, level: int) -> Column:
+    """Whether cell ``near`` has room for a place that is nearer than ``place``
+    to some point of ``cell``.
+
+    The difference of the two squared distances is linear in the point, so on
+    every axis it is least at an end of the cell."""
+    width = 1 << (DEEPEST - level)
+
+    def least(low: Column, other: Column, known: Column) -> Column:
+        ends = []
+        for x in (low, low + width):
+            gap = F.greatest(other - x, x - other - width, F.lit(0).cast("long"))
+            away = F.greatest(x - known, known + 1 - x)
+            ends.append(gap * gap - away * away)
+        return F.least(*ends)
+
+    axes = zip(_corner(cell, level), _corner(near, level), ("__x", "__y", "__z"))
+    return sum(least(low, other, place[c]) for low, other, c in axes) <= 0
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _nearest_km(lats: pd.Series, lons: pd.Series, place_lats: pd.Series, place_lons: pd.Series) -> pd.Series:
+    """Per row, the distance of each point to the nearest of the places."""
+    found = []
+    for row in zip(lats, lons, place_lats, place_lons):
+        p, l, q, m = map(np.radians, row)
+        at, of = (np.stack([np.cos(a) * np.cos(b), np.cos(a) * np.sin(b), np.sin(a)]) for a, b in ((p, l), (q, m)))
+        # as for cells: leave out places that another one beats for every point of the block
+        low, high = at.min(axis=1)[:, None], at.max(axis=1)[:, None]
+        known = of[:, [((of - (low + high) / 2) ** 2).sum(axis=0).argmin()]]
+        lead = np.minimum((low - of) ** 2 - (low - known) ** 2, (high - of) ** 2 - (high - known) ** 2).sum(axis=0)
+        kept = lead <= 1e-15
+        q, m, of = q[kept], m[kept], of[:, kept]
+        best = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(at, of)).argmin(axis=1)
+        q, m = q[best], m[best]
+        h = np.sin((q - p) / 2) ** 2 + np.cos(p) * np.cos(q) * np.sin((m - l) / 2) ** 2
+        found.append(2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1.0))))
+    return pd.Series(found, dtype=object)
 
 
 def _levels(points: DataFrame, places: DataFrame) -> list[int]:
@@ -57,7 +106,7 @@ def _levels(points: DataFrame, places: DataFrame) -> list[int]:
     ends = [f(c) for c in ("__x", "__y", "__z") for f in (F.min, F.max)]
     row = points.select("__x", "__y", "__z").union(places.select("__x", "__y", "__z")).agg(*ends).first()
     width = max((row[i + 1] or 0) - (row[i] or 0) for i in (0, 2, 4))
-    return [*range(max(1, DEEPEST - width.bit_length()), DEEPEST, 2), DEEPEST]
+    return [*range(max(1, DEEPEST - width.bit_length()), DEEPEST + 1)]
 
 
 def nearest_distances(
@@ -69,7 +118,11 @@ def nearest_distances(
     Both tables have columns ``lat`` and ``lon``. Rows without coordinates, and
     places without a group, take no part. Repeated points stay repeated."""
     known = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    points = _on_sphere(points.where(known), lat, lon).checkpoint(eager=True)  # read once per level
+    own = points.columns
+    # neighbours follow each other, so that blocks of points lie in few cells
+    order = [*(_cell(level) for level in range(5, DEEPEST + 1, 3)), F.monotonically_increasing_id()]
+    points = _on_sphere(points.where(known), lat, lon).orderBy(*order).checkpoint(eager=True)
+    points = points.withColumn("__block", F.floor(F.monotonically_increasing_id() / BLOCK))
     places = places.where(known).select(F.col(group).alias("__group"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon")).distinct()
     places = _on_sphere(places.where("__group is not null"), "__lat", "__lon").checkpoint(eager=True)
 
@@ -77,22 +130,26 @@ def nearest_distances(
     left = places.select("__group").distinct().select("__group", F.lit(0).cast("long").alias("__of"), F.lit(0).cast("long").alias("__in"))
     for level in _levels(points, places):
         of = points.select(_cell(above).alias("__of"), _cell(level).alias("__cell")).distinct()
-        held = places.groupBy("__group", _cell(above).alias("__in"), _cell(level).alias("__near")).agg(F.count("*").alias("n"))
-        near, far = _gaps("__cell", "__near")
-        pairs = left.join(of, "__of").join(held, ["__group", "__in"]).select("__group", "__cell", "__near", "n", near.alias("gap"), far.alias("reach"))
-        listed = pairs.groupBy("__group", "__cell").agg(F.min("reach").alias("reach"), F.collect_list(F.struct("__near", "gap", "n")).alias("cells"))
-        kept = listed.select("__group", "__cell", F.filter("cells", lambda c: c["gap"] <= F.col("reach")).alias("cells"))
+        held = places.groupBy("__group", _cell(above).alias("__in"), _cell(level).alias("__near")).agg(F.count("*").alias("n"), F.min(F.struct("__x", "__y", "__z")).alias("one"))
+        pairs = left.join(of, "__of").join(held, ["__group", "__in"])
+        central = F.min_by("one", _off_centre(F.col("__cell"), F.col("one"), level))
+        listed = pairs.groupBy("__group", "__cell").agg(central.alias("one"), F.collect_list(F.struct("__near", "n")).alias("cells"))
+        nearer = lambda c: _may_be_nearer(F.col("__cell"), c["__near"], F.col("one"), level)
+        kept = listed.select("__group", "__cell", F.filter("cells", nearer).alias("cells"))
         total = F.aggregate("cells", F.lit(0).cast("long"), lambda a, c: a + c["n"])
         kept = kept.withColumn("done", (total <= few) | F.lit(level == DEEPEST)).checkpoint(eager=True)
 
         cells = kept.where("done").select("__group", "__cell", F.explode("cells.__near").alias("__near"))
-        lists = cells.join(places.withColumn("__near", _cell(level)), ["__group", "__near"]).groupBy("__cell", "__group")
-        lists = lists.agg(F.collect_list(F.struct("__lat", "__lon")).alias("__places")).checkpoint(eager=True)
-        found.append(points.withColumn("__cell", _cell(level)).join(lists, "__cell"))
+        packed = places.groupBy("__group", _cell(level).alias("__near")).agg(F.collect_list(F.struct("__lat", "__lon")).alias("__places"))
+        lists = cells.join(packed, ["__group", "__near"]).groupBy("__cell", "__group").agg(F.flatten(F.collect_list("__places")).alias("__places"))
+        inside = points.withColumn("__cell", _cell(level)).join(kept.where("done").select("__cell").distinct(), "__cell", "left_semi")
+        blocks = inside.groupBy("__cell", "__block").agg(F.collect_list(F.struct(*own)).alias("__points"))
+        found.append(blocks.join(lists, "__cell").select("__group", "__points", "__places"))
         left = kept.where("not done").select("__group", F.col("__cell").alias("__of"), F.explode("cells.__near").alias("__in"))
         above = level
         if left.isEmpty():
             break
-    away = F.array_min(F.transform("__places", lambda p: haversine_distance(lat, lon, p["__lat"], p["__lon"], unit="km")))
-    own = [c for c in points.columns if c not in ("__x", "__y", "__z")]
-    return reduce(DataFrame.union, found).select(*own, F.col("__group").alias(group), away.alias(distance))
+    away = _nearest_km(F.col("__points")[lat], F.col("__points")[lon], "__places.__lat", "__places.__lon")
+    near = reduce(DataFrame.union, found).select("__group", "__points", away.alias("__km"))
+    near = near.select("__group", F.inline(F.arrays_zip("__points", "__km")))
+    return near.select(*[F.col("__points")[c].alias(c) for c in own], F.col("__group").alias(group), F.col("__km").alias(distance))

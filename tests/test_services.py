@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from layerwise.operators.nearest import nearest_distances
+from layerwise.operators.nearest import DEEPEST, _may_be_nearer, nearest_distances
 from layerwise.plans import services
 
 
@@ -34,6 +34,17 @@ def test_nearest_distances_equal_all_pairs(spark, few):
     assert all(rows[k] == pytest.approx(expected[k], abs=1e-6) for k in rows)
 
 
+def test_far_cells_keep_few_cells_of_places(spark):
+    """Of a long straight row of cells, seen from afar, only those stay that are
+    as near as the known place if their own lies at the near side."""
+    level, at = 12, 1 << (DEEPEST - 12)
+    number = lambda x, y, z: F.lit((x << 2 * DEEPEST) + (z)).cast("long") + F.shiftleft(F.lit(y).cast("long") if isinstance(y, int) else y, DEEPEST)
+    known = F.struct(*(F.lit(v * at).cast("long").alias(c) for v, c in ((100, "__x"), (1000, "__y"), (0, "__z"))))
+    row = spark.range(0, 2000).where(_may_be_nearer(number(3000, 1000, 0), number(100, F.col("id"), 0), known, level))
+    kept = {r.id for r in row.collect()}
+    assert {999, 1000, 1001} <= kept and len(kept) < 160  # 2 * sqrt(2 * 2900)
+
+
 def test_no_places_give_no_distances(spark):
     points = spark.createDataFrame([(1.0, 2.0)], "latitude double, longitude double")
     places = points.withColumn("kind", F.lit("a"))
