@@ -157,3 +157,20 @@ def test_planar_overlaps_are_in_squared_degrees(spark):
     features = G.with_shape(spark.createDataFrame([("f", "POLYGON ((0 0, 2 0, 0 2, 0 0))")], "id string, wkt string"), "wkt")
     zones = G.with_shape(spark.createDataFrame([("z", "POLYGON ((0.5 0.5, 3 0.5, 3 3, 0.5 3, 0.5 0.5))")], "zone string, wkt string"), "wkt")
     assert G.overlap_pairs(features, zones, "id", "zone", planar=True).first().overlap_deg2 == pytest.approx(0.5)
+
+
+def test_zone_with_a_distant_island_is_indexed_by_its_parts(spark):
+    """Its box as a whole would hold every zone in between."""
+    zones = shapes(spark, [
+        ("A", "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 1, 0 0)), ((100 0, 101 0, 101 1, 100 1, 100 0)))"),
+        ("B", "POLYGON ((1 0, 2 0, 2 1, 1 1, 1 0))"),
+    ], "zid")
+    prepared = G.prepare_zones(zones, "zid")
+    assert prepared.cell == pytest.approx(0.25)
+    assert prepared.point_index().table.select(F.sum(F.size("edges"))).first()[0] < 2000
+    pts = spark.createDataFrame([(1, 0.5, 0.5), (2, 50.0, 0.5), (3, 100.5, 0.5), (4, 1.5, 0.5)], "pid int, x double, y double")
+    for found in (G.locate_points(pts, prepared.point_index(), "x", "y"), G.locate_grid_points(pts, zones, "zid", "x", "y")):
+        assert sorted((r.pid, r.zone_key) for r in found.collect()) == [(1, "A"), (3, "A"), (4, "B")]
+    feature = shapes(spark, [("f", "POLYGON ((0.5 0.25, 100.5 0.25, 100.5 0.75, 0.5 0.75, 0.5 0.25))")])
+    shared = {r.zid: r.overlap_deg2 for r in G.overlap_pairs(feature, zones, "id", "zid", planar=True).collect()}
+    assert shared == {"A": pytest.approx(0.5), "B": pytest.approx(0.5)}
