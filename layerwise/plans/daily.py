@@ -1,10 +1,11 @@
 """The warehouse brought up to date run by run.
 
-Every source has a landing date per row. A run for a date lands what arrived, and
-each table then takes the landing dates that it has not taken yet. A ledger in the
-warehouse records them when the table is written, so a broken run goes on where it
-stopped: a step that was not recorded is repeated, and repeating one changes
-nothing, since it replaces what it wrote.
+Every source has a landing date per row. Arrivals are landed in parts by that date,
+in one pass over a source however many dates it brings. A run for a date sees the
+parts up to it, and each table takes the landing dates that it has not taken yet. A
+ledger in the warehouse records them when the table is written, so a broken run goes
+on where it stopped: a step that was not recorded is repeated, and repeating one
+changes nothing, since it replaces what it wrote.
 
 * Tables wait until those that they need exist. Dates that arrive before the
   first boundary file stay open until then.
@@ -40,6 +41,8 @@ LANDED = "landed"
 #: Pixel tables: their date column, and days until a date is published.
 PIXELS = {"ndvi_pixels": ("image_date", 0), "landcover_pixels": ("year", 0), "era5_pixels": ("observation_date", 5)}
 ERA5_DAYS_A_RUN = 30
+#: A landing date is read by as many tasks as it has files.
+ROWS_A_FILE = 200_000
 
 
 class Ledger:
@@ -52,6 +55,10 @@ class Ledger:
         held = spark.read.schema("table_name string, landed date, basis string").json(self.path).collect() if storage.table_exists(spark, self.path) else []
         self.taken = {tuple(r) for r in held}
 
+    def dates(self, table: str) -> list[dt.date]:
+        """Landing dates that a table has taken on any basis."""
+        return sorted({d for t, d, _ in self.taken if t == table})
+
     def open_dates(self, table: str, landed: list[dt.date], basis: str) -> list[dt.date]:
         return [d for d in landed if (table, d, basis) not in self.taken]
 
@@ -101,11 +108,21 @@ class DailyWarehouse:
 
     def put_parts(self, table: str, df: DataFrame, part: str) -> None:
         """Replace the parts that ``df`` has rows for."""
-        df.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path(table))
+        self._write_parts(table, df.hint("rebalance", part), part)
+
+    def put_landed(self, table: str, df: DataFrame, dates: list[dt.date]) -> None:
+        """Replace the parts of landing dates. Rows of a single date are written
+        by the tasks that made them: gathered by date, they would all meet in one."""
+        self._write_parts(table, df if len(dates) == 1 else df.hint("rebalance", LANDED), LANDED)
+
+    def _write_parts(self, table: str, df: DataFrame, part: str) -> None:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", ROWS_A_FILE)
+        writer.partitionBy(part).parquet(self.path(table))
 
-    def landing(self, source: str, dates: list[dt.date] | None = None) -> DataFrame:
+    def landing(self, source: str, dates: list[dt.date] | dt.date) -> DataFrame:
+        """Landed rows of some dates, or of all dates up to one."""
         rows = self.spark.read.schema(self.sources[source].schema).parquet(self.path(f"landing/{source}"))
-        return rows if dates is None else rows.where(F.col(LANDED).isin(dates))
+        return rows.where(F.col(LANDED).isin(dates) if isinstance(dates, list) else F.col(LANDED) <= F.lit(dates))
 
     def basis(self, df: DataFrame | None, *columns: str) -> str:
         """A short text that changes with the given columns of a table."""
@@ -123,9 +140,13 @@ class DailyWarehouse:
         staged = self.parts("stg/divisions")
         self.divisions = staged.drop(LANDED) if staged is not None else None
         if self.divisions is not None:
-            self.country = self.basis(M.country_boundary(self.landing("map_divisions")), "geometry_wkt")
+            self.country = self.basis(M.country_boundary(self._staged_boundaries()), "geometry_wkt")
             self.local_basis = self.basis(Z.localities(self.divisions), "id", "geometry_wkt")
 
+    def _staged_boundaries(self) -> DataFrame:
+        """Landed divisions of the dates that are staged."""
+        return self.landing("map_divisions", self.ledger.dates("stg/divisions"))
+
     # ------------------------------------------------------------ runs
 
     def take(self, table: str, source: str, day: dt.date, build: Callable[[list[dt.date]], None], basis: str = "", late: int = 0, most: int | None = None) -> bool:
@@ -137,27 +158,36 @@ class DailyWarehouse:
             self.ledger.record(table, dates, basis)
         return bool(dates)
 
+    def land(self, day: dt.date) -> bool:
+        """Land what arrived up to ``day``, each source in one pass."""
+        return any([
+            self.take(f"landing/{s}", s, day, lambda dates, s=s: self.put_landed(f"landing/{s}", self.sources[s].where(F.col(LANDED).isin(dates)), dates))
+            for s in self.sources
+        ])
+
     def run(self, day: dt.date) -> bool:
         """Load everything that landed up to ``day`` and is not loaded yet;
         returns whether there was anything."""
-        did = [
-            self.take(f"landing/{s}", s, day, lambda dates, s=s: self.put_parts(f"landing/{s}", self.sources[s].where(F.col(LANDED).isin(dates)), LANDED))
-            for s in self.sources
-        ]
-        return any([*did, self._trips(day), self._wards(day), self._weather(day), self._maps(day), self._pixels(day)])
+        return any([self.land(day), self._trips(day), self._wards(day), self._weather(day), self._maps(day), self._pixels(day)])
 
     def _trips(self, day: dt.date) -> bool:
         def stage(dates: list[dt.date]) -> None:
             for date in dates:  # what is late depends on the order
                 rows = taxi.stage_trips(taxi.raw_trips(taxi.landed_trip_rows(self.landing("taxi_trips", [date]))))
-                before = self.parts("stg/trips")
-                on_time = inc.filter_since_max(rows, before and before.where(F.col(LANDED) < date), "pickup_datetime")
-                self.put_parts("stg/trips", on_time.withColumn(LANDED, F.lit(date)), LANDED)
+                on_time = inc.filter_since_max(rows, self._newest_trips(date), "pickup_datetime")
+                self.put_landed("stg/trips", on_time.withColumn(LANDED, F.lit(date)), [date])
 
         staged = self.take("stg/trips", "taxi_trips", day, stage)
-        fact = lambda dates: self.put_parts("bdh/trips", self.facts_of(dates), LANDED)
+        fact = lambda dates: self.put_landed("bdh/trips", self.facts_of(dates), dates)
         return self.take("bdh/trips", "taxi_trips", day, fact) or staged
 
+    def _newest_trips(self, date: dt.date) -> DataFrame | None:
+        """The last part staged before a landing date. It holds the newest pickup
+        of all before, since no part takes older pickups than the part before it."""
+        parts = [n.removeprefix(f"{LANDED}=") for n in storage.list_dir(self.spark, self.path("stg/trips")) if n.startswith(f"{LANDED}=")]
+        last = max((p for p in parts if p < str(date)), default=None)
+        return self.parts("stg/trips").where(F.col(LANDED) == F.lit(last).cast("date")) if last else None
+
     def facts_of(self, dates: list[dt.date]) -> DataFrame:
         """The trip fact of some landing dates."""
         staged = self.parts("stg/trips").where(F.col(LANDED).isin(dates))
@@ -165,7 +195,7 @@ class DailyWarehouse:
 
     def _wards(self, day: dt.date) -> bool:
         def stage(_: list[dt.date]) -> None:
-            raw = self.landing("ward_features")
+            raw = self.landing("ward_features", day)
             self.put("stg/old_ward", W.stage_old_wards(raw))
             self.put("stg/new_ward", W.stage_new_wards(raw))
             self.put("bdh/dim_ward", W.dim_ward(self.whole("stg/new_ward")))
@@ -178,25 +208,25 @@ class DailyWarehouse:
     def _weather(self, day: dt.date) -> bool:
         if self.wards is None:
             return False
-        build = lambda _: self.put("stg/daily_weather", weather.stage_daily_weather(weather.expand_daily_weather(self.landing("weather_responses"), self.whole("stg/new_ward"))))
+        build = lambda _: self.put("stg/daily_weather", weather.stage_daily_weather(weather.expand_daily_weather(self.landing("weather_responses", day), self.whole("stg/new_ward"))))
         return self.take("stg/daily_weather", "weather_responses", day, build, self.ward_basis)
 
     def _maps(self, day: dt.date) -> bool:
         def stage_divisions(dates: list[dt.date]) -> None:
             staged = M.divisions_ingest(self.landing("map_divisions", dates))
-            self.put_parts("stg/divisions", staged.withColumn(LANDED, F.make_date("year", "month", "day")), LANDED)
+            self.put_landed("stg/divisions", staged.withColumn(LANDED, F.make_date("year", "month", "day")), dates)
 
         did = [self.take("stg/divisions", "map_divisions", day, stage_divisions)]
         if any(did):
             self._see_divisions()
         if self.divisions is None:
             return False
-        divisions, country = self.landing("map_divisions"), self.country
+        divisions, country = self._staged_boundaries(), self.country
         for kind, ingest, name, dimension in (
             ("places", M.places_ingest, "fact_place", M.dim_place_category), ("land", M.land_ingest, "fact_land_feature", M.dim_land_class),
         ):
             source, staged = f"map_{kind}", f"stg/{kind}"
-            stage = lambda dates, s=source, t=staged, f=ingest: self.put_parts(t, f(self.landing(s, dates), divisions).withColumn(LANDED, F.make_date("year", "month", "day")), LANDED)
+            stage = lambda dates, s=source, t=staged, f=ingest: self.put_landed(t, f(self.landing(s, dates), divisions).withColumn(LANDED, F.make_date("year", "month", "day")), dates)
             did.append(self.take(staged, source, day, stage, country))
             if self.wards is None or not storage.table_exists(self.spark, self.path(staged)):
                 continue
@@ -219,7 +249,7 @@ class DailyWarehouse:
 
         def build(dates: list[dt.date]) -> None:
             shown = sorted(r[0] for r in self.landing(source, dates).select(date).distinct().collect())
-            self.put_parts(table, stats(self.landing(source).where(F.col(date).isin(shown)), shown), date)
+            self.put_parts(table, stats(self.landing(source, day).where(F.col(date).isin(shown)), shown), date)
 
         return self.take(table, source, day, build, basis, late, most)
 
@@ -267,9 +297,11 @@ def bring_up_to_date(sources: dict[str, DataFrame], warehouse: str, until: dt.da
     left."""
     w = DailyWarehouse(sources, warehouse)
     days = sorted({d for s, landed in w.landed.items() if s not in PIXELS for d in landed if until is None or d <= until})
+    last = until or max((d for landed in w.landed.values() for d in landed), default=None)
+    if last:
+        w.land(last)
     for day in days:
         w.run(day)
-    last = until or max((d for landed in w.landed.values() for d in landed), default=None)
     while last and w.run(last + dt.timedelta(0 if until else max(late for _, late in PIXELS.values()))):
         pass
     w.build_marts()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerwise.plans import daily
+from layerwise.sources import storage
 
 
 def rows(df, *columns):
@@ -54,3 +55,25 @@ def test_broken_runs_resume_and_late_pixels_load(spark, scratch, sources, monkey
     late = taxi.late_arrivals(staged).agg(F.sum("trips"), F.sum("late_trips")).first()
     assert summary["bdh/trips"].row_count == late[0] - late[1] and late[1] > 0
     assert summary["stg/ndvi"].last_landed == dt.date(2025, 8, 1)
+
+
+def test_one_pass_lands_all_dates_and_tasks_share_a_date(spark, scratch, monkeypatch):
+    # trips made up for the test: 1,000 for each of three download days
+    measures = ["passenger_count", "trip_distance", "RatecodeID", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee"]
+    trips = spark.range(0, 3000, 1, 1).selectExpr(
+        "1L VendorID", "'yellow' taxi_type", "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(0, 0, id) tpep_pickup_datetime",
+        "timestamp_ntz '2024-01-01 00:10:00' + make_dt_interval(0, 0, id) tpep_dropoff_datetime", *(f"5D {m}" for m in measures),
+        "'N' store_and_fwd_flag", "1L PULocationID", "2L DOLocationID", "1L payment_type",
+        "timestamp_ntz '2024-02-01 09:00:00' + make_dt_interval(id div 1000) fetched_at", "to_date(fetched_at) landed",
+    )
+    monkeypatch.setattr(daily, "ROWS_A_FILE", 200)
+    loads, record = [], daily.Ledger.record
+    monkeypatch.setattr(daily.Ledger, "record", lambda self, table, dates, basis: (loads.append((table, len(dates))), record(self, table, dates, basis)))
+    summary = {r.table_name: r.row_count for r in daily.bring_up_to_date({"taxi_trips": trips}, scratch).collect()}
+
+    assert summary == {"landing/taxi_trips": 3000, "stg/trips": 3000, "bdh/trips": 3000}
+    assert loads == [("landing/taxi_trips", 3)] + [("stg/trips", 1), ("bdh/trips", 1)] * 3
+    files = storage.list_files(spark, scratch, ".parquet")
+    for table in ("stg/trips", "bdh/trips"):
+        assert [sum(f"/{table}/landed=2024-02-0{day}/" in f for f in files) for day in (1, 2, 3)] == [5, 5, 5]
